@@ -615,3 +615,46 @@ def forced_table_rerun(
     tf.register_monitored()
     store = _history_store(spark, tf, "rerun")
     return runs.forced_table_rerun(spark, store, _run_inputs(tf), cat.tables_frame(spark, tables), as_of)
+
+
+def resume_after_stop(spark: SparkSession, folder: str, store_root: str, as_of: str = RUN_DAY) -> DataFrame:
+    """Finish a run of ``as_of`` that stopped in the store at ``store_root``; return latest outcomes.
+
+    The store keeps the folder's history as its base. Unfinished runs are
+    repeated under their own run_seqs and only then marked processed.
+    """
+    tf = _folder(spark, folder)
+    tf.register_monitored()
+    store = RunStore(
+        spark,
+        store_root,
+        base={name: tf.read(name) for name in ("rule_results", "execution_status", "element_health", "table_health")},
+    )
+    inputs = _run_inputs(tf)
+    resumed = runs.resume_unfinished(spark, store, inputs, as_of)
+    tables = store.log("run_ledger").filter(F.col("snapshot_date") == F.lit(as_of).cast("date"))
+    if resumed is not None:
+        tables = tables.unionByName(resumed.select(*tables.columns))
+    return runs.latest_outcomes(store, inputs.rules(), tables)
+
+
+# -- streaming ----------------------------------------------------------------
+
+
+def refresh_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the load events into one summary row per table and refresh day."""
+    from ragline.streaming.refresh import refresh_event_dedup as dedup
+
+    tf = _folder(spark, folder)
+    work = new_work_folder(spark, "refresh-dedup")
+    return dedup(spark, tf.path("refresh_metadata"), f"{work}/summary", f"{work}/checkpoint")
+
+
+def refresh_triggered_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the load events and run each loaded table once per day; summary per table and day."""
+    from ragline.streaming.refresh import refresh_triggered_run as triggered
+
+    tf = _folder(spark, folder)
+    tf.register_monitored()
+    store = _history_store(spark, tf, "refresh-run")
+    return triggered(spark, store, _run_inputs(tf), tf.path("refresh_metadata"), f"{store.root}/checkpoint")

@@ -15,37 +15,46 @@ from pyspark.sql import functions as F
 
 c = F.col
 
-RESULT_INVARIANTS: dict[str, Column] = {
-    "inv_result_green": (c("result_rag") == "Green")
-    & ((c("rule_result") >= c("amber_threshold")) | (c("rule_result") >= c("red_threshold"))),
-    "inv_result_amber": (c("result_rag") == "Amber")
-    & ((c("rule_result") < c("amber_threshold")) | (c("rule_result") >= c("red_threshold"))),
-    "inv_result_red": (c("result_rag") == "Red") & (c("rule_result") < c("red_threshold")),
-}
-
-ELEMENT_INVARIANTS: dict[str, Column] = {
-    "inv_element_green": (c("data_element_rag") == "Green") & (c("green_rules") != c("total_rules")),
-    "inv_element_amber": (c("data_element_rag") == "Amber")
-    & ((c("red_rules") > 0) | (c("amber_rules") == 0)),
-    "inv_element_red": (c("data_element_rag") == "Red") & (c("red_rules") == 0),
-}
-
-_overall, _element, _load = c("overall_table_health"), c("data_element_table_health"), c("table_load_health")
-
-TABLE_INVARIANTS: dict[str, Column] = {
-    "inv_table_no_load": _load.isNull() & (_overall != _element),
-    "inv_load_green": (_load == "Green") & (c("tl_green_rules") != c("tl_total_rules")),
-    "inv_load_amber": (_load == "Amber") & ((c("tl_red_rules") > 0) | (c("tl_amber_rules") == 0)),
-    "inv_load_red": (_load == "Red") & (c("tl_red_rules") == 0),
-    "inv_overall_green": _load.isNotNull()
-    & (_overall == "Green")
-    & ((_element != "Green") | (_load != "Green")),
-    "inv_overall_amber_source": (_overall == "Amber") & (_element != "Amber") & (_load != "Amber"),
-    "inv_overall_amber_no_red": (_overall == "Amber") & ((_element == "Red") | (_load == "Red")),
-    "inv_overall_red": (_overall == "Red") & (_element != "Red") & (_load != "Red"),
-}
-
-INVARIANT_ORDER = (*RESULT_INVARIANTS, *ELEMENT_INVARIANTS, *TABLE_INVARIANTS)
+
+def result_invariants() -> dict[str, Column]:
+    """Invariants of stored rule results."""
+    return {
+        "inv_result_green": (c("result_rag") == "Green")
+        & ((c("rule_result") >= c("amber_threshold")) | (c("rule_result") >= c("red_threshold"))),
+        "inv_result_amber": (c("result_rag") == "Amber")
+        & ((c("rule_result") < c("amber_threshold")) | (c("rule_result") >= c("red_threshold"))),
+        "inv_result_red": (c("result_rag") == "Red") & (c("rule_result") < c("red_threshold")),
+    }
+
+
+def element_invariants() -> dict[str, Column]:
+    """Invariants of stored column health."""
+    return {
+        "inv_element_green": (c("data_element_rag") == "Green") & (c("green_rules") != c("total_rules")),
+        "inv_element_amber": (c("data_element_rag") == "Amber")
+        & ((c("red_rules") > 0) | (c("amber_rules") == 0)),
+        "inv_element_red": (c("data_element_rag") == "Red") & (c("red_rules") == 0),
+    }
+
+
+def table_invariants() -> dict[str, Column]:
+    """Invariants of stored table health."""
+    overall, element, load = c("overall_table_health"), c("data_element_table_health"), c("table_load_health")
+    return {
+        "inv_table_no_load": load.isNull() & (overall != element),
+        "inv_load_green": (load == "Green") & (c("tl_green_rules") != c("tl_total_rules")),
+        "inv_load_amber": (load == "Amber") & ((c("tl_red_rules") > 0) | (c("tl_amber_rules") == 0)),
+        "inv_load_red": (load == "Red") & (c("tl_red_rules") == 0),
+        "inv_overall_green": load.isNotNull()
+        & (overall == "Green")
+        & ((element != "Green") | (load != "Green")),
+        "inv_overall_amber_source": (overall == "Amber") & (element != "Amber") & (load != "Amber"),
+        "inv_overall_amber_no_red": (overall == "Amber") & ((element == "Red") | (load == "Red")),
+        "inv_overall_red": (overall == "Red") & (element != "Red") & (load != "Red"),
+    }
+
+
+INVARIANT_GROUPS = (result_invariants, element_invariants, table_invariants)
 
 
 def violation_counts(df: DataFrame, invariants: dict[str, Column]) -> DataFrame:
@@ -55,7 +64,8 @@ def violation_counts(df: DataFrame, invariants: dict[str, Column]) -> DataFrame:
 
 def count_violations(df: DataFrame, name: str) -> DataFrame:
     """One row, ``violations``: rows of ``df`` breaking invariant ``name``."""
-    for group in (RESULT_INVARIANTS, ELEMENT_INVARIANTS, TABLE_INVARIANTS):
+    for make in INVARIANT_GROUPS:
+        group = make()
         if name in group:
             return df.agg(F.count_if(group[name]).alias("violations"))
     raise KeyError(name)
@@ -63,7 +73,8 @@ def count_violations(df: DataFrame, name: str) -> DataFrame:
 
 def violating_rows(df: DataFrame, name: str) -> DataFrame:
     """The rows breaking invariant ``name``, for inspection."""
-    for group in (RESULT_INVARIANTS, ELEMENT_INVARIANTS, TABLE_INVARIANTS):
+    for make in INVARIANT_GROUPS:
+        group = make()
         if name in group:
             return df.filter(group[name])
     raise KeyError(name)
@@ -72,9 +83,9 @@ def violating_rows(df: DataFrame, name: str) -> DataFrame:
 def invariant_report(results: DataFrame, element_health: DataFrame, table_health: DataFrame) -> DataFrame:
     """(invariant, violations) for every invariant broken at least once."""
     parts = [
-        (violation_counts(results, RESULT_INVARIANTS), RESULT_INVARIANTS),
-        (violation_counts(element_health, ELEMENT_INVARIANTS), ELEMENT_INVARIANTS),
-        (violation_counts(table_health, TABLE_INVARIANTS), TABLE_INVARIANTS),
+        (violation_counts(results, result_invariants()), result_invariants()),
+        (violation_counts(element_health, element_invariants()), element_invariants()),
+        (violation_counts(table_health, table_invariants()), table_invariants()),
     ]
     long = None
     for wide, group in parts:

@@ -6,10 +6,13 @@ length N counts rows, not days, so same-day reruns count and gaps do not.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragline.functions import grade, r2, trim_ws
+from ragline.session import ship_by_value
 
 # Newest first: the order in which history rows enter a rule's window.
 HISTORY_ORDER = ("snapshot_date", "run_seq", "execution_start", "execution_id")
@@ -128,3 +131,115 @@ def variance_history_backfill(variance_rules: DataFrame, results: DataFrame) ->
             & F.col("result_rag").eqNullSafe(F.col("expected_rag"))
         ).alias("agrees"),
     )
+
+
+DAYS_OUTCOME_SCHEMA = (
+    "rule_id string, run_seq bigint, snapshot_date date, numerator_result double,"
+    " denominator_result double, rule_result double, result_rag string, error_code string"
+)
+
+
+def _grade_days(pdf):
+    """Grade one Variance rule on each of its run days, oldest first (runs inside a task).
+
+    Rows of kind 'h' are the rule's stored history, rows of kind 'u' its run
+    units with the metric of this run. Each successful unit becomes history
+    for the units after it, exactly as if the days had run one after another.
+    """
+    import math
+
+    import numpy as np
+    import pandas as pd
+
+    def r2(x: float) -> float:
+        return float(np.rint(x * 100.0) / 100.0)
+
+    hist = pdf[pdf["kind"] == "h"].sort_values(["snapshot_date", "run_seq", "execution_start", "execution_id"])
+    units = pdf[pdf["kind"] == "u"].sort_values(["snapshot_date", "run_seq"])
+    past = [
+        (d, s, v)
+        for d, s, v in zip(hist["snapshot_date"], hist["run_seq"], hist["numerator_result"])
+    ]
+    out = []
+    for u in units.itertuples(index=False):
+        day, n, window = u.snapshot_date, u.n, int(u.process_days)
+        before = [p for p in past if p[0] < day]
+        row = dict(rule_id=u.rule_id, run_seq=u.run_seq, snapshot_date=day, numerator_result=None,
+                   denominator_result=None, rule_result=None, result_rag=None, error_code=None)
+        n_missing = n is None or (isinstance(n, float) and math.isnan(n))
+        if isinstance(u.n_err, str):
+            row["error_code"] = u.n_err
+        elif n_missing:
+            row["error_code"] = "NULL_NUMERATOR"
+        elif len(before) < window:
+            row.update(numerator_result=n, result_rag="Green")
+        else:
+            newest = sorted(before, key=lambda p: (p[0], p[1]))[-window:]
+            values = [v for _, _, v in newest if v is not None and not (isinstance(v, float) and math.isnan(v))]
+            b = r2(sum(values) / len(values)) if values else None
+            if b is None:
+                row["error_code"] = "BASELINE_NULL"
+            elif b == 0:
+                row["error_code"] = "BASELINE_ZERO"
+            else:
+                value = r2(100.0 * abs(n - b) / b)
+                rag = "Red" if value >= u.red else ("Amber" if value >= u.amber else "Green")
+                row.update(numerator_result=n, denominator_result=b, rule_result=value, result_rag=rag)
+        if row["error_code"] is None:
+            past.append((day, u.run_seq, n))
+        out.append(row)
+    return pd.DataFrame(out, columns=[c.split()[0] for c in DAYS_OUTCOME_SCHEMA.split(",")])
+
+
+def variance_over_days(units: DataFrame, history: DataFrame) -> DataFrame:
+    """Grade Variance rules run on several days at once, each day seeing the days before it.
+
+    ``units`` has one row per rule and run day: rule_id, run_seq,
+    snapshot_date, process_days, amber, red, n (the metric) and n_err.
+    Only history that can enter some day's window is shipped to a rule's
+    group: rows from the first run day on, plus the N newest rows before it
+    (a bounded top-N per rule, taken before the shuffle). The days of one rule
+    are then graded in order inside one task.
+    """
+    spans = units.groupBy("rule_id").agg(
+        F.min("snapshot_date").alias("_first"), F.max("snapshot_date").alias("_last"),
+        F.max("process_days").alias("_n"),
+    )
+    top = units.agg(F.max("process_days")).first()[0]
+    max_window = int(top or 0)
+    rows = (
+        results_distinct(history)
+        .join(spans, "rule_id")
+        .filter(F.col("snapshot_date") < F.col("_last"))
+        .select("rule_id", "snapshot_date", "run_seq", "execution_start", "execution_id",
+                "numerator_result", "_first", "_n")
+    )
+    order = [F.col(c).desc() for c in HISTORY_ORDER]
+    older = (
+        rows.filter(F.col("snapshot_date") < F.col("_first"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("rule_id").orderBy(*order)))
+        .filter((F.col("_rank") <= F.lit(max_window)) & (F.col("_rank") <= F.col("_n")))
+    )
+    recent = rows.filter(F.col("snapshot_date") >= F.col("_first"))
+    hist_cols = ["rule_id", "snapshot_date", "run_seq", "execution_start", "execution_id", "numerator_result"]
+    hist = older.select(*hist_cols).unionByName(recent.select(*hist_cols)).select(
+        *hist_cols,
+        F.lit("h").alias("kind"),
+        *[F.lit(None).cast(t).alias(c) for c, t in (("process_days", "int"), ("amber", "bigint"),
+                                                   ("red", "bigint"), ("n", "double"), ("n_err", "string"))],
+    )
+    unit_rows = units.select(
+        "rule_id", "snapshot_date", "run_seq",
+        F.lit(None).cast("timestamp").alias("execution_start"),
+        F.lit(None).cast("string").alias("execution_id"),
+        F.lit(None).cast("double").alias("numerator_result"),
+        F.lit("u").alias("kind"),
+        F.col("process_days").cast("int"), "amber", "red", "n", "n_err",
+    )
+    ship_by_value(sys.modules[__name__])
+    return hist.unionByName(unit_rows).groupBy("rule_id").applyInPandas(_grade_days, DAYS_OUTCOME_SCHEMA)
+
+
+def results_distinct(results: DataFrame) -> DataFrame:
+    """Distinct stored results with trimmed rule ids."""
+    return results.dropDuplicates().withColumn("rule_id", trim_ws("rule_id"))

@@ -37,6 +37,18 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ragline/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions given to ``applyInPandas`` are otherwise pickled by reference
+    and need the package installed on every executor; by value they work
+    wherever the driver can import them.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder.
 

@@ -25,6 +25,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream of its files, in arrival order.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter, since a file stream source watches folders.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def list_tables(spark: SparkSession, folder: str) -> list[str]:
     """Names of the ``<table>.parquet`` entries directly inside a folder."""
     jpath, fs = _hadoop_fs(spark, folder)
