@@ -1,0 +1,59 @@
+WITH norm AS (
+  SELECT
+    trim(rule_id, ' ' || chr(9) || chr(160)) AS rule_id,
+    trim(status, ' ' || chr(9) || chr(160)) AS status,
+    trim(data_source, ' ' || chr(9) || chr(160)) AS data_source,
+    trim(data_schema, ' ' || chr(9) || chr(160)) AS data_schema,
+    trim(data_table, ' ' || chr(9) || chr(160)) AS data_table,
+    trim(data_column, ' ' || chr(9) || chr(160)) AS data_column,
+    trim(cde_flag, ' ' || chr(9) || chr(160)) AS cde_flag,
+    trim(catalog_id, ' ' || chr(9) || chr(160)) AS catalog_id,
+    trim(rule_description, ' ' || chr(9) || chr(160)) AS rule_description,
+    trim(dq_dimension, ' ' || chr(9) || chr(160)) AS dq_dimension,
+    trim(rule_behavior, ' ' || chr(9) || chr(160)) AS rule_behavior,
+    trim(rule_type, ' ' || chr(9) || chr(160)) AS rule_type,
+    trim(rule_priority, ' ' || chr(9) || chr(160)) AS rule_priority,
+    trim(threshold_type, ' ' || chr(9) || chr(160)) AS threshold_type,
+    trim(amber_threshold, ' ' || chr(9) || chr(160)) AS amber_threshold,
+    trim(red_threshold, ' ' || chr(9) || chr(160)) AS red_threshold,
+    trim(variance_type, ' ' || chr(9) || chr(160)) AS variance_type,
+    trim(cde_id, ' ' || chr(9) || chr(160)) AS cde_id,
+    numerator_sql,
+    denominator_sql,
+    process_days,
+    catalog_row
+  FROM (SELECT *, row_number() OVER () AS catalog_row FROM rule_definition)
+),
+uniq AS (
+  SELECT * FROM norm WHERE rule_id IN (SELECT rule_id FROM norm GROUP BY rule_id HAVING count(*) = 1)
+),
+res AS (SELECT DISTINCT * FROM rule_results),
+keyed AS (
+  SELECT r.*, u.data_source, u.data_schema, u.data_table, u.data_column, u.catalog_id AS pde_id, u.cde_flag AS rule_cde_flag
+  FROM res r JOIN uniq u ON u.rule_id = trim(r.rule_id, ' ' || chr(9) || chr(160))
+),
+newest AS (SELECT data_source, data_schema, data_table, max(run_seq) AS run_seq FROM keyed GROUP BY ALL),
+latest AS (SELECT k.* FROM keyed k JOIN newest m USING (data_source, data_schema, data_table, run_seq)),
+tlh AS (
+  SELECT data_source, data_schema, data_table,
+    count(*) FILTER (WHERE result_rag = 'Green') AS tl_green_rules,
+    count(*) FILTER (WHERE result_rag = 'Amber') AS tl_amber_rules,
+    count(*) FILTER (WHERE result_rag = 'Red') AS tl_red_rules,
+    count(*) AS tl_total_rules
+  FROM latest WHERE data_column IS NULL GROUP BY ALL
+),
+tlh2 AS (SELECT *, CASE WHEN tl_red_rules > 0 THEN 'Red' WHEN tl_amber_rules > 0 THEN 'Amber' ELSE 'Green' END AS table_load_health FROM tlh),
+teh AS (
+  SELECT data_source, data_schema, data_table, max(snapshot_date) AS snapshot_date,
+    CASE max(CASE lower(data_element_rag) WHEN 'red' THEN 3 WHEN 'amber' THEN 2 ELSE 1 END)
+      WHEN 3 THEN 'Red' WHEN 2 THEN 'Amber' ELSE 'Green' END AS data_element_table_health
+  FROM element_health e
+  WHERE run_seq = (SELECT max(run_seq) FROM element_health x
+                   WHERE x.data_source = e.data_source AND x.data_schema = e.data_schema AND x.data_table = e.data_table)
+  GROUP BY ALL
+)
+SELECT teh.data_source, teh.data_schema, teh.data_table, teh.snapshot_date, teh.data_element_table_health,
+  tlh2.table_load_health, tlh2.tl_green_rules, tlh2.tl_amber_rules, tlh2.tl_red_rules, tlh2.tl_total_rules,
+  CASE greatest(CASE teh.data_element_table_health WHEN 'Green' THEN 1 WHEN 'Amber' THEN 2 WHEN 'Red' THEN 3 END, CASE tlh2.table_load_health WHEN 'Green' THEN 1 WHEN 'Amber' THEN 2 WHEN 'Red' THEN 3 END)
+      WHEN 3 THEN 'Red' WHEN 2 THEN 'Amber' WHEN 1 THEN 'Green' END AS overall_table_health
+FROM teh LEFT JOIN tlh2 USING (data_source, data_schema, data_table)
