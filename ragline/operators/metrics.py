@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -28,6 +29,9 @@ EMPTY_RESULT = "EMPTY_RESULT"
 # How many rule queries share one Spark job.
 BATCH_SIZE = 32
 
+# Driver threads used to parse and analyse rule SQL.
+PLANNING_THREADS = 8
+
 
 def clean_sql(text: str | None) -> str | None:
     """Drop surrounding white space and one trailing ';'."""
@@ -100,13 +104,25 @@ def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], batch_size
             distinct.setdefault(sql_key(cleaned), cleaned)
 
     results: list[MetricValue] = []
-    planned: list[tuple[str, DataFrame]] = []
     now = datetime.now(timezone.utc)
-    for key, text in sorted(distinct.items()):
+
+    def plan(item):
+        key, text = item
         try:
-            planned.append((key, _as_query(spark, key, text)))
+            return key, _as_query(spark, key, text)
         except (PySparkException, Py4JJavaError):
+            return key, None
+
+    # Parsing and analysis happen on the driver, one text at a time; a few
+    # threads keep the driver busy while others wait on catalog lookups.
+    with ThreadPoolExecutor(max_workers=PLANNING_THREADS) as pool:
+        planned_all = list(pool.map(plan, sorted(distinct.items())))
+    planned: list[tuple[str, DataFrame]] = []
+    for key, df in planned_all:
+        if df is None:
             results.append(MetricValue(key, None, QUERY_FAILED, now, now))
+        else:
+            planned.append((key, df))
 
     for start in range(0, len(planned), batch_size):
         batch = planned[start : start + batch_size]

@@ -50,10 +50,24 @@ def ship_by_value(module) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the shared checkpoint folder.
+    """Materialise a DataFrame as Parquet in the shared folder and read it back.
 
-    Later steps then read these exact rows, and a lost executor does not make
-    Spark recompute (and possibly re-query) everything before this point.
+    Later steps then read these exact rows from storage every executor can
+    reach: a lost executor does not make Spark recompute (and possibly
+    re-query) everything before this point, and the rows are computed once.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(*actions) -> list:
+    """Run independent Spark actions from driver threads so their jobs share the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
