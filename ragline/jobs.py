@@ -632,9 +632,10 @@ def resume_after_stop(spark: SparkSession, folder: str, store_root: str, as_of:
     )
     inputs = _run_inputs(tf)
     resumed = runs.resume_unfinished(spark, store, inputs, as_of)
-    tables = store.log("run_ledger").filter(F.col("snapshot_date") == F.lit(as_of).cast("date"))
+    day = F.col("snapshot_date") == F.lit(as_of).cast("date")
+    tables = store.log("run_ledger").filter(day).select("data_schema", "data_table")
     if resumed is not None:
-        tables = tables.unionByName(resumed.select(*tables.columns))
+        tables = tables.unionByName(resumed.select("data_schema", "data_table"))
     return runs.latest_outcomes(store, inputs.rules(), tables)
 
 
@@ -658,3 +659,10 @@ def refresh_triggered_run(spark: SparkSession, folder: str) -> DataFrame:
     tf.register_monitored()
     store = _history_store(spark, tf, "refresh-run")
     return triggered(spark, store, _run_inputs(tf), tf.path("refresh_metadata"), f"{store.root}/checkpoint")
+
+
+def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per refreshed table: last refresh, last check, and how many days the checks lag."""
+    tf = _folder(spark, folder)
+    rules = cat.normalize_rules(tf.read("rule_definition"))
+    return history.table_freshness(tf.read("refresh_metadata"), tf.read("execution_status"), rules)

@@ -17,21 +17,39 @@ HISTORY_ORDER = ("snapshot_date", "run_seq", "execution_start", "execution_id")
 def grade_change_events(results: DataFrame) -> DataFrame:
     """Each stored result whose grade differs from the rule's previous result.
 
-    Rows are ordered per rule; only the grade of the row just before is
-    carried, so the window needs no more than one row of look-back.
+    Ordering a rule's whole history in one window would put a rule holding a
+    large share of all rows into one task. Instead rows are ordered within
+    their (rule, day), and the grade before a day's first row is the last grade
+    of the rule's previous day, looked up over one row per (rule, day).
     """
-    w = Window.partitionBy("rule_id").orderBy(*[F.col(c).asc() for c in HISTORY_ORDER])
-    ordered = results.dropDuplicates().select(
+    rows = results.dropDuplicates().select(
+        "rule_id", "execution_id", "snapshot_date", "run_seq", "execution_start", "result_rag"
+    )
+    in_day = Window.partitionBy("rule_id", "snapshot_date").orderBy(
+        F.col("run_seq").asc(), F.col("execution_start").asc(), F.col("execution_id").asc()
+    )
+    ordered = rows.withColumns(
+        {"_pos": F.row_number().over(in_day), "_prev_in_day": F.lag("result_rag").over(in_day)}
+    )
+    day_last = rows.groupBy("rule_id", "snapshot_date").agg(
+        F.max_by("result_rag", F.struct("run_seq", "execution_start", "execution_id")).alias("_last")
+    )
+    by_day = Window.partitionBy("rule_id").orderBy("snapshot_date")
+    day_prev = day_last.select(
         "rule_id",
-        "execution_id",
         "snapshot_date",
-        "result_rag",
-        F.lag("result_rag").over(w).alias("previous_rag"),
-        F.row_number().over(w).alias("_pos"),
+        F.lag("_last").over(by_day).alias("_prev_day"),
+        (F.row_number().over(by_day) > 1).alias("_has_prev_day"),
+    )
+    joined = ordered.join(day_prev, ["rule_id", "snapshot_date"])
+    first_of_day = F.col("_pos") == 1
+    has_prev = ~first_of_day | F.col("_has_prev_day")
+    previous = F.when(first_of_day, F.col("_prev_day")).otherwise(F.col("_prev_in_day"))
+    return (
+        joined.withColumn("previous_rag", previous)
+        .filter(has_prev & ~F.col("previous_rag").eqNullSafe(F.col("result_rag")))
+        .select("rule_id", "execution_id", "snapshot_date", "previous_rag", "result_rag")
     )
-    return ordered.filter(
-        (F.col("_pos") > 1) & ~F.col("previous_rag").eqNullSafe(F.col("result_rag"))
-    ).select("rule_id", "execution_id", "snapshot_date", "previous_rag", "result_rag")
 
 
 def rule_failure_history(status: DataFrame) -> DataFrame:
@@ -175,3 +193,36 @@ def refreshed_not_checked(refresh: DataFrame, status: DataFrame, rules: DataFram
         .distinct()
     )
     return refreshes.join(checks, ["data_schema", "data_table", "day"], "left_anti")
+
+
+def table_freshness(refresh: DataFrame, status: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per refreshed table: its last refresh day, its last checked day and the days between.
+
+    A table is named by trimmed (dataset_id, table_name) of events flagged
+    exactly 'Y'; its checks are status rows whose rule (trimmed catalog) names
+    it. days_behind is NULL when the table was never checked.
+    """
+    refreshed = (
+        refresh.filter(F.col("refreshed_today_flag") == "Y")
+        .groupBy(trim_ws("dataset_id").alias("data_schema"), trim_ws("table_name").alias("data_table"))
+        .agg(
+            F.max(utc_date("refreshed_at")).alias("last_refresh_date"),
+            F.count_distinct(utc_date("refreshed_at")).alias("refresh_days"),
+        )
+    )
+    checked = (
+        status.select(trim_ws("rule_id").alias("rule_id"), "snapshot_date")
+        .groupBy("rule_id")
+        .agg(F.max("snapshot_date").alias("_last"))
+        .join(rules.select("rule_id", "data_schema", "data_table"), "rule_id")
+        .groupBy("data_schema", "data_table")
+        .agg(F.max("_last").alias("last_checked_date"))
+    )
+    return refreshed.join(checked, ["data_schema", "data_table"], "left").select(
+        "data_schema",
+        "data_table",
+        "last_refresh_date",
+        "refresh_days",
+        "last_checked_date",
+        F.datediff("last_refresh_date", "last_checked_date").alias("days_behind"),
+    )

@@ -86,40 +86,75 @@ def variance_change(n, b):
     return r2(F.lit(100.0) * F.abs(n - b) / b)
 
 
+def history_positions(rows: DataFrame) -> DataFrame:
+    """Add ``_pos``: each row's 0-based place in its rule's history, oldest first.
+
+    Computed without ordering a rule's whole history in one task: rows are
+    ordered within their (rule, day), and each day's offset is a running sum
+    over one row per (rule, day).
+    """
+    in_day = Window.partitionBy("rule_id", "snapshot_date").orderBy(
+        F.col("run_seq").asc(), F.col("execution_start").asc(), F.col("execution_id").asc()
+    )
+    days = rows.groupBy("rule_id", "snapshot_date").agg(F.count(F.lit(1)).alias("_day_rows"))
+    before = Window.partitionBy("rule_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(
+        "rule_id", "snapshot_date", F.coalesce(F.sum("_day_rows").over(before), F.lit(0)).alias("_offset")
+    )
+    return (
+        rows.withColumn("_in_day", F.row_number().over(in_day) - 1)
+        .join(offsets, ["rule_id", "snapshot_date"])
+        .withColumn("_pos", F.col("_offset") + F.col("_in_day"))
+        .drop("_offset", "_in_day")
+    )
+
+
 def variance_history_backfill(variance_rules: DataFrame, results: DataFrame) -> DataFrame:
     """Replay every stored Variance result against the N rows before it.
 
     ``variance_rules`` are trimmed, uniquely identified Variance rules with
     valid thresholds and N. For each stored row (identical rows once) the
     expected result is that of a run made right after the rows before it;
-    ``agrees`` compares it with what was stored. Windows with different N are
-    computed as one sliding sum per distinct N, so every frame is exact.
+    ``agrees`` compares it with what was stored.
+
+    The N rows before a row are found with an equi-join on (rule, block of N
+    positions): a row meets only its own block and the one before, so every
+    row has at most 2N partners and a rule with a huge history is spread over
+    many blocks instead of one task.
     """
-    rows = (
+    rows = history_positions(
         results.dropDuplicates()
         .withColumn("rule_id", trim_ws("rule_id"))
         .join(variance_rules.select("rule_id", "process_days"), "rule_id")
+    ).withColumn(
+        "_block",
+        F.when(F.col("process_days") > 0, F.floor(F.col("_pos") / F.col("process_days"))).otherwise(F.col("_pos")),
+    )
+    partners = rows.select(
+        "rule_id",
+        F.col("_pos").alias("_p_pos"),
+        F.col("numerator_result").alias("_p_num"),
+        F.explode(F.array(F.col("_block"), F.col("_block") + 1)).alias("_block"),
     )
-    order = [F.col(c).asc() for c in HISTORY_ORDER]
-    by_rule = Window.partitionBy("rule_id").orderBy(*order)
-    rows = rows.withColumn("_pos", F.row_number().over(by_rule) - 1)
-    windows = sorted(
-        {int(r[0]) for r in variance_rules.select("process_days").distinct().collect() if r[0] is not None}
-    )
-    mean = F.lit(None).cast("double")
-    for n in windows:
-        frame = by_rule.rowsBetween(-n, -1) if n > 0 else None
-        if frame is None:
-            continue
-        mean = F.when(F.col("process_days") == n, F.avg("numerator_result").over(frame)).otherwise(mean)
-    b = r2(mean)
+    window_rows = (
+        rows.select("execution_id", "rule_id", "_pos", "_block", "process_days")
+        .join(partners, ["rule_id", "_block"])
+        .filter((F.col("_p_pos") < F.col("_pos")) & (F.col("_p_pos") >= F.col("_pos") - F.col("process_days")))
+        .groupBy("rule_id", "execution_id", "_pos")
+        .agg(F.avg("_p_num").alias("_mean"))
+    )
+    b = r2(F.col("_mean"))
     in_warmup = F.col("_pos") < F.col("process_days")
-    expected = F.when(in_warmup, F.lit(None).cast("double")).when(b != 0, variance_change(F.col("numerator_result"), b))
-    graded = rows.withColumn("expected_result", expected).withColumn(
-        "expected_rag",
-        F.when(in_warmup, F.lit("Green")).otherwise(
-            grade("expected_result", "amber_threshold", "red_threshold")
-        ),
+    graded = (
+        rows.join(window_rows, ["rule_id", "execution_id", "_pos"], "left")
+        .withColumn(
+            "expected_result",
+            F.when(in_warmup, F.lit(None).cast("double")).when(b != 0, variance_change(F.col("numerator_result"), b)),
+        )
+        .withColumn(
+            "expected_rag",
+            F.when(in_warmup, F.lit("Green")).otherwise(grade("expected_result", "amber_threshold", "red_threshold")),
+        )
     )
     return graded.select(
         "execution_id",
