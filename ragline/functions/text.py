@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 TRIM_CHARS = " \t\u00a0"
 
 # An integer threshold: an optional sign followed by ASCII digits only.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def trim_ws(c: Column | str) -> Column:
