@@ -103,3 +103,33 @@ def latest_flag_audit(
         .unionByName(audit("element_health", flag_latest(element_health, HEALTH_KEYS), "is_latest_snapshot"))
         .unionByName(audit("table_health", flag_latest(table_health, HEALTH_KEYS), "is_latest_snapshot"))
     )
+
+
+def rewrite_latest_flags(rows: DataFrame, rules: DataFrame, path: str, flag: str = "is_latest_snapshot_flag") -> int:
+    """Write result or status rows with corrected latest flags, rewriting only days that change.
+
+    Rows are stored partitioned by ``snapshot_date``. Only the days holding a
+    row whose stored flag differs from the derived one are rewritten (dynamic
+    partition overwrite); after a run that is typically the new day and the
+    day of each rerun table's previous run, not the whole history.
+    Returns the number of days rewritten.
+    """
+    columns = rows.columns
+    flagged = rule_rows_flagged(rows, rules)
+    wrong = F.col(flag).isNull() | (F.col(flag) != F.col("is_latest"))
+    days = flagged.filter(wrong).select("snapshot_date").distinct()
+    day_count = days.count()
+    if day_count == 0:
+        return 0
+    fixed = (
+        flagged.join(days, "snapshot_date", "left_semi")
+        .withColumn(flag, F.col("is_latest"))
+        .select(*columns)
+    )
+    (
+        fixed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(path)
+    )
+    return day_count

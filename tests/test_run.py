@@ -81,3 +81,31 @@ def test_resumed_run_equals_uninterrupted_run(spark, setup, sf001):
 
     assert key(resumed) == key(straight)
     assert resumed.count() == resumed.select("rule_id").distinct().count()
+
+
+def test_rewrite_touches_only_days_with_wrong_flags(spark, sf001):
+    from ragline.operators import catalog as cat
+    from ragline.operators.snapshot import latest_rule_snapshot, rewrite_latest_flags
+
+    tf = TableFolder(spark, sf001)
+    rules = cat.normalize_rules(tf.read("rule_definition"))
+    status = tf.read("execution_status")
+    out = tempfile.mkdtemp(prefix="ragline-flags-") + "/status"
+    days = rewrite_latest_flags(status, rules, out)
+    derived = latest_rule_snapshot(status, rules)
+    wrong = (
+        status.join(derived.withColumnRenamed("rule_id", "r").dropDuplicates(["execution_id", "run_seq"]),
+                    ["execution_id", "run_seq"])
+        .filter(F.col("is_latest_snapshot_flag") != F.col("is_latest"))
+        .select("snapshot_date").distinct().count()
+    )
+    assert days == wrong > 0
+    written = spark.read.parquet(out)
+    assert written.select("snapshot_date").distinct().count() == days
+
+
+def test_empty_batch_writes_nothing(spark):
+    store = RunStore(spark, tempfile.mkdtemp(prefix="ragline-store-"))
+    empty = spark.createDataFrame([], "snapshot_date date, run_seq bigint, data_source string")
+    assert store.write_output("table_health", empty) is False
+    assert store.stored("table_health").count() == 0
