@@ -58,8 +58,9 @@ def latest_rule_snapshot(status: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rule_rows_flagged(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Result or status rows (all stored columns) with the derived flag in ``is_latest``."""
-    keyed = attach_tables(rows, rules, "left")
+    """Result or status rows (all stored columns) with their table and the derived flag in ``is_latest``."""
+    tables = rule_tables(rules).select("rule_id", "data_schema", "data_table")
+    keyed = rows.withColumn("rule_id", trim_ws("rule_id")).join(tables, "rule_id", "left")
     return flag_latest(keyed, ["data_schema", "data_table"])
 
 
