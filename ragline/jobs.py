@@ -673,3 +673,8 @@ def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
     tf = _folder(spark, folder)
     rules = cat.normalize_rules(tf.read("rule_definition"))
     return history.table_freshness(tf.read("refresh_metadata"), tf.read("execution_status"), rules)
+
+
+def red_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule: the longest and the current run of consecutive Red results."""
+    return history.red_streaks(_folder(spark, folder).read("rule_results"))

@@ -226,3 +226,36 @@ def table_freshness(refresh: DataFrame, status: DataFrame, rules: DataFrame) ->
         "last_checked_date",
         F.datediff("last_refresh_date", "last_checked_date").alias("days_behind"),
     )
+
+
+def red_streaks(results: DataFrame) -> DataFrame:
+    """Per rule: results, Red results, the longest run of consecutive Red results and the current one.
+
+    Positions in a rule's history come from per-day ordering plus running day
+    offsets (no window over a rule's whole history). Consecutive Red rows share
+    ``position - position among Red rows``, so each streak is one group.
+    """
+    from ragline.operators.variance import history_positions
+
+    rows = history_positions(results.dropDuplicates().withColumn("rule_id", trim_ws("rule_id")))
+    totals = rows.groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(F.col("result_rag") == "Red").alias("red_results"),
+        F.max("_pos").alias("_last"),
+    )
+    red = history_positions(
+        rows.filter(F.col("result_rag") == "Red").withColumnRenamed("_pos", "_all_pos")
+    ).withColumn("_island", F.col("_all_pos") - F.col("_pos"))
+    islands = red.groupBy("rule_id", "_island").agg(
+        F.count(F.lit(1)).alias("_len"), F.max("_all_pos").alias("_end")
+    )
+    return (
+        totals.join(islands, "rule_id", "left")
+        .groupBy("rule_id", "results", "red_results")
+        .agg(
+            F.coalesce(F.max("_len"), F.lit(0)).alias("longest_red_streak"),
+            F.coalesce(F.max(F.when(F.col("_end") == F.col("_last"), F.col("_len"))), F.lit(0)).alias(
+                "current_red_streak"
+            ),
+        )
+    )

@@ -91,3 +91,22 @@ def test_each_invariant_catches_its_corrupt_row(spark):
         invariants.table_invariants()
     )
     assert report["inv_result_green"] == 1  # the warm-up row with no value passes
+
+
+def test_red_streaks_across_days_and_reruns(spark):
+    import datetime as dt
+
+    from ragline.operators.history import red_streaks
+
+    grades = ["Red", "Red", "Green", "Red", "Red", "Red", "Green", "Red"]
+    # Made-up history: two runs per day, so streaks cross day boundaries and reruns.
+    rows = []
+    for i, rag in enumerate(grades):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i // 2)
+        ts = dt.datetime(2024, 1, 1, 0, 0, i)
+        rows.append(("q", "Table", f"e{i}", day, "N", "N", ts, ts, 0.0, 1.0, None, 1.0, "Count", 1, 2, rag, i))
+    rows.append(("g", "Table", "x", dt.date(2024, 1, 1), "N", "N", None, None, 0.0, 1.0, None, 1.0, "Count", 1, 2, "Green", 0))
+    got = {r["rule_id"]: r for r in red_streaks(spark.createDataFrame(rows, schemas.RULE_RESULTS)).collect()}
+    assert (got["q"]["results"], got["q"]["red_results"]) == (8, 6)
+    assert (got["q"]["longest_red_streak"], got["q"]["current_red_streak"]) == (3, 1)
+    assert (got["g"]["longest_red_streak"], got["g"]["current_red_streak"]) == (0, 0)
