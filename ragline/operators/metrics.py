@@ -32,6 +32,9 @@ BATCH_SIZE = 32
 # Driver threads used to parse and analyse rule SQL.
 PLANNING_THREADS = 8
 
+# Batches of rule queries submitted at the same time.
+RUNNING_BATCHES = 4
+
 
 def clean_sql(text: str | None) -> str | None:
     """Drop surrounding white space and one trailing ';'."""
@@ -86,7 +89,8 @@ def _run_isolating(frames: list[tuple[str, DataFrame]], out: dict, failed: set)
         return
     try:
         out.update(_run_batch(frames))
-    except (PySparkException, Py4JJavaError):
+    except Exception:
+        # Any failure while running is pinned on one text by splitting the batch.
         if len(frames) == 1:
             failed.add(frames[0][0])
             return
@@ -124,13 +128,19 @@ def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], batch_size
         else:
             planned.append((key, df))
 
-    for start in range(0, len(planned), batch_size):
-        batch = planned[start : start + batch_size]
+    def run(batch):
         values: dict[str, float | None] = {}
         failed: set[str] = set()
         began = datetime.now(timezone.utc)
         _run_isolating(batch, values, failed)
-        ended = datetime.now(timezone.utc)
+        return batch, values, failed, began, datetime.now(timezone.utc)
+
+    batches = [planned[i : i + batch_size] for i in range(0, len(planned), batch_size)]
+    # Independent batches are separate Spark jobs; submitting a few at once
+    # lets one batch's planning overlap another's scans.
+    with ThreadPoolExecutor(max_workers=max(1, min(RUNNING_BATCHES, len(batches)))) as pool:
+        outcomes = list(pool.map(run, batches))
+    for batch, values, failed, began, ended in outcomes:
         for key, _ in batch:
             if key in failed:
                 results.append(MetricValue(key, None, QUERY_FAILED, began, ended))
