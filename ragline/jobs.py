@@ -239,8 +239,13 @@ def _evaluate(spark: SparkSession, folder: str, as_of: str = RUN_DAY):
 
 def _check_kind_job(kind: str):
     def job(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
-        _, _, active, evaluated = _evaluate(spark, folder, as_of)
-        return checks.outcome(evaluated, kind, active)
+        tf = _folder(spark, folder)
+        tf.register_monitored()
+        # Validation sees the whole catalog (repeated ids); only this kind's rules run.
+        rules = cat.active_rules(_rules(tf))
+        chosen = rules.filter(F.col("error_code").isNull() & (cat.check_kind() == kind))
+        evaluated = checks.evaluate_rules(spark, chosen, tf.read("rule_results"), as_of)
+        return checks.outcome(evaluated)
 
     job.__name__ = kind
     job.__doc__ = f"Outcome of every valid active rule that runs the {kind.replace('_', ' ')} check."
