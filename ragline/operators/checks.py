@@ -143,6 +143,25 @@ def grade_rules(rules: DataFrame, metrics: DataFrame, baseline: DataFrame | None
     )
 
 
+def failed_outcomes(checked_rules: DataFrame) -> DataFrame:
+    """One outcome row per rule id that failed validation: its code and NULL results."""
+    invalid = (
+        checked_rules.filter(F.col("error_code").isNotNull())
+        .groupBy("rule_id")
+        .agg(F.min("error_code").alias("error_code"))
+    )
+    return invalid.select(
+        "rule_id",
+        *[F.lit(None).cast("double").alias(c) for c in ("numerator_result", "denominator_result", "rule_result")],
+        F.lit(None).cast("bigint").alias("amber"),
+        F.lit(None).cast("bigint").alias("red"),
+        "error_code",
+        F.lit(None).cast("timestamp").alias("started"),
+        F.lit(None).cast("timestamp").alias("ended"),
+        F.lit(None).cast("string").alias("result_rag"),
+    )
+
+
 def evaluate_rules(
     spark: SparkSession,
     checked_rules: DataFrame,
@@ -158,11 +177,6 @@ def evaluate_rules(
     Output: the outcome columns plus the rule's catalog fields used downstream
     and the metric batch's ``started`` and ``ended``.
     """
-    invalid = (
-        checked_rules.filter(F.col("error_code").isNotNull())
-        .groupBy("rule_id")
-        .agg(F.min("error_code").alias("error_code"))
-    )
     valid = checked_rules.filter(F.col("error_code").isNull()).drop("error_code")
     metrics = evaluate_metrics(spark, rule_metric_requests(valid, "needed"))
     variance_rules = valid.filter(is_variance())
@@ -170,17 +184,7 @@ def evaluate_rules(
     base = variance_baseline(variance_rules, history, as_of)
     baseline = warm.select("rule_id", "in_warmup").join(base.select("rule_id", "baseline"), "rule_id", "left")
     graded = grade_rules(valid, metrics, baseline)
-    failed = invalid.select(
-        "rule_id",
-        *[F.lit(None).cast("double").alias(c) for c in ("numerator_result", "denominator_result", "rule_result")],
-        F.lit(None).cast("bigint").alias("amber"),
-        F.lit(None).cast("bigint").alias("red"),
-        "error_code",
-        F.lit(None).cast("timestamp").alias("started"),
-        F.lit(None).cast("timestamp").alias("ended"),
-        F.lit(None).cast("string").alias("result_rag"),
-    )
-    return graded.unionByName(failed)
+    return graded.unionByName(failed_outcomes(checked_rules))
 
 
 def outcome(evaluated: DataFrame, kind: str | None = None, rules: DataFrame | None = None) -> DataFrame:
