@@ -172,3 +172,45 @@ def test_scalar_metrics_match_running_each_query_alone(spark, sf0001):
     for (rid, role), value in got.items():
         (row,) = texts[rid]
         assert value == run_sql(spark, row["numerator_sql"] if role == "numerator" else row["denominator_sql"]), (rid, role)
+
+
+def test_scheduled_run_summary_matches_python(spark, sf0001):
+    tf = TableFolder(spark, sf0001)
+    outcomes = expected_outcomes(spark, sf0001)
+    refresh = tf.read("refresh_metadata").collect()
+    state = tf.read("table_run_state").collect()
+    waiting = {(s["data_schema"], s["data_table"]) for s in state if s["table_processed_today"] == "N"}
+    pending = {
+        (e["dataset_id"], e["table_name"])
+        for e in refresh
+        if e["refreshed_today_flag"] == "Y"
+        and e["refreshed_at"].date() == AS_OF
+        and (e["dataset_id"], e["table_name"]) in waiting
+    }
+    owners = {}
+    for r in tf.read("rule_definition").collect():
+        t = {k: (trim(v) if isinstance(v, str) and k not in ("numerator_sql", "denominator_sql") else v) for k, v in r.asDict().items()}
+        if t["status"] == "Active" and (t["data_schema"], t["data_table"]) in pending:
+            owners.setdefault(t["rule_id"], t)
+    sev = {"Green": 1, "Amber": 2, "Red": 3}
+    names = {1: "Green", 2: "Amber", 3: "Red"}
+    want = {}
+    for rid, owner in owners.items():
+        key = (owner["data_schema"], owner["data_table"])
+        row = want.setdefault(key, {"attempted": 0, "ok": 0, "col": None, "load": None})
+        row["attempted"] += 1
+        n, d, v, rag, err = outcomes[rid]
+        if err is None:
+            row["ok"] += 1
+            slot = "col" if owner["data_column"] is not None else "load"
+            row[slot] = max(row[slot] or 0, sev[rag])
+    expected = {
+        k: (w["attempted"], w["ok"], w["attempted"] - w["ok"],
+            None if w["col"] is None else names[max(w["col"], w["load"] or 0)])
+        for k, w in want.items()
+    }
+    got = {
+        (r["data_schema"], r["data_table"]): (r["rules_attempted"], r["rules_succeeded"], r["rules_failed"], r["overall_table_health"])
+        for r in jobs.scheduled_quality_run(spark, sf0001, as_of=str(AS_OF)).collect()
+    }
+    assert got == expected
