@@ -177,9 +177,10 @@ DAYS_OUTCOME_SCHEMA = (
 def _grade_days(pdf):
     """Grade one Variance rule on each of its run days, oldest first (runs inside a task).
 
-    Rows of kind 'h' are the rule's stored history, rows of kind 'u' its run
-    units with the metric of this run. Each successful unit becomes history
-    for the units after it, exactly as if the days had run one after another.
+    Rows of kind 'h' are the stored history rows that can enter a window, rows
+    of kind 'u' the run units with this run's metric and their full count of
+    earlier stored rows. Each successful unit becomes history for the units
+    after it, exactly as if the days had run one after another.
     """
     import math
 
@@ -196,9 +197,11 @@ def _grade_days(pdf):
         for d, s, v in zip(hist["snapshot_date"], hist["run_seq"], hist["numerator_result"])
     ]
     out = []
+    made: list = []
     for u in units.itertuples(index=False):
         day, n, window = u.snapshot_date, u.n, int(u.process_days)
         before = [p for p in past if p[0] < day]
+        earlier = int(u.hist_before) + sum(1 for p in made if p[0] < day)
         row = dict(rule_id=u.rule_id, run_seq=u.run_seq, snapshot_date=day, numerator_result=None,
                    denominator_result=None, rule_result=None, result_rag=None, error_code=None)
         n_missing = n is None or (isinstance(n, float) and math.isnan(n))
@@ -206,7 +209,7 @@ def _grade_days(pdf):
             row["error_code"] = u.n_err
         elif n_missing:
             row["error_code"] = "NULL_NUMERATOR"
-        elif len(before) < window:
+        elif earlier < window:
             row.update(numerator_result=n, result_rag="Green")
         else:
             newest = sorted(before, key=lambda p: (p[0], p[1]))[-window:]
@@ -222,6 +225,7 @@ def _grade_days(pdf):
                 row.update(numerator_result=n, denominator_result=b, rule_result=value, result_rag=rag)
         if row["error_code"] is None:
             past.append((day, u.run_seq, n))
+            made.append((day, u.run_seq, n))
         out.append(row)
     return pd.DataFrame(out, columns=[c.split()[0] for c in DAYS_OUTCOME_SCHEMA.split(",")])
 
@@ -231,45 +235,52 @@ def variance_over_days(units: DataFrame, history: DataFrame) -> DataFrame:
 
     ``units`` has one row per rule and run day: rule_id, run_seq,
     snapshot_date, process_days, amber, red, n (the metric) and n_err.
-    Only history that can enter some day's window is shipped to a rule's
-    group: rows from the first run day on, plus the N newest rows before it
-    (a bounded top-N per rule, taken before the shuffle). The days of one rule
-    are then graded in order inside one task.
+    Only stored history that can enter some day's window is shipped to a
+    rule's group: for each run day, the N newest rows before it (found by
+    position ranges, so a rule's history is never ordered in one task). Each
+    unit also carries its full count of earlier rows for the warm-up test.
+    A group is therefore bounded by (run days x N); the days of one rule are
+    graded in order inside one task.
     """
-    spans = units.groupBy("rule_id").agg(
-        F.min("snapshot_date").alias("_first"), F.max("snapshot_date").alias("_last"),
-        F.max("process_days").alias("_n"),
+    rules = units.select("rule_id").distinct()
+    rows = history_positions(results_distinct(history).join(rules, "rule_id", "left_semi"))
+    per_day = rows.groupBy("rule_id", "snapshot_date").agg(F.count(F.lit(1)).alias("_n_day"))
+    unit_days = units.select("rule_id", F.col("snapshot_date").alias("_unit_day"), "process_days")
+    before = (
+        unit_days.join(per_day, "rule_id", "left")
+        .groupBy("rule_id", "_unit_day", "process_days")
+        .agg(F.coalesce(F.sum(F.when(F.col("snapshot_date") < F.col("_unit_day"), F.col("_n_day"))), F.lit(0))
+             .alias("_before"))
     )
-    top = units.agg(F.max("process_days")).first()[0]
-    max_window = int(top or 0)
-    rows = (
-        results_distinct(history)
-        .join(spans, "rule_id")
-        .filter(F.col("snapshot_date") < F.col("_last"))
-        .select("rule_id", "snapshot_date", "run_seq", "execution_start", "execution_id",
-                "numerator_result", "_first", "_n")
-    )
-    order = [F.col(c).desc() for c in HISTORY_ORDER]
-    older = (
-        rows.filter(F.col("snapshot_date") < F.col("_first"))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("rule_id").orderBy(*order)))
-        .filter((F.col("_rank") <= F.lit(max_window)) & (F.col("_rank") <= F.col("_n")))
+    ranges = before.select(
+        "rule_id",
+        (F.col("_before") - F.col("process_days")).alias("_lo"),
+        (F.col("_before") - F.lit(1)).alias("_hi"),
     )
-    recent = rows.filter(F.col("snapshot_date") >= F.col("_first"))
     hist_cols = ["rule_id", "snapshot_date", "run_seq", "execution_start", "execution_id", "numerator_result"]
-    hist = older.select(*hist_cols).unionByName(recent.select(*hist_cols)).select(
+    needed = (
+        rows.join(ranges, (rows["rule_id"] == ranges["rule_id"]) & rows["_pos"].between(ranges["_lo"], ranges["_hi"]))
+        .select(*[rows[c] for c in hist_cols])
+        .dropDuplicates(["rule_id", "execution_id", "snapshot_date", "run_seq", "execution_start"])
+    )
+    hist = needed.select(
         *hist_cols,
         F.lit("h").alias("kind"),
         *[F.lit(None).cast(t).alias(c) for c, t in (("process_days", "int"), ("amber", "bigint"),
-                                                   ("red", "bigint"), ("n", "double"), ("n_err", "string"))],
+                                                   ("red", "bigint"), ("n", "double"), ("n_err", "string"),
+                                                   ("hist_before", "bigint"))],
     )
-    unit_rows = units.select(
+    unit_rows = units.join(
+        before.select("rule_id", F.col("_unit_day").alias("snapshot_date"), F.col("_before").alias("hist_before")),
+        ["rule_id", "snapshot_date"],
+    ).select(
         "rule_id", "snapshot_date", "run_seq",
         F.lit(None).cast("timestamp").alias("execution_start"),
         F.lit(None).cast("string").alias("execution_id"),
         F.lit(None).cast("double").alias("numerator_result"),
         F.lit("u").alias("kind"),
         F.col("process_days").cast("int"), "amber", "red", "n", "n_err",
+        F.col("hist_before").cast("bigint"),
     )
     ship_by_value(sys.modules[__name__])
     return hist.unionByName(unit_rows).groupBy("rule_id").applyInPandas(_grade_days, DAYS_OUTCOME_SCHEMA)
