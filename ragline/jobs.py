@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragline.functions import grade, trim_ws
+from ragline.functions import grade
 from ragline.operators import catalog as cat
 from ragline.operators import checks, health, history, invariants, orders, recon, snapshot, summary, variance
 from ragline.operators.metrics import scalar_sql_metric

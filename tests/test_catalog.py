@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from ragline.functions import parse_threshold, trim_ws
 from ragline.operators import catalog as cat
