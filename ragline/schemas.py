@@ -113,7 +113,7 @@ RUN_LEDGER = _struct(
 
 # Runs that started: written first, so an unfinished run can be found and resumed.
 RUN_INTENT = _struct(
-    "run_seq bigint, snapshot_date date, data_schema string, data_table string"
+    "run_seq bigint, snapshot_date date, data_schema string, data_table string, batch_seq bigint"
 )
 
 # Tables recorded as processed on a day.
