@@ -36,10 +36,6 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return float(v) if False else v
     return v
 
 
@@ -58,3 +54,33 @@ def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     only_l = list((left - right).elements())[:limit]
     only_r = list((right - left).elements())[:limit]
     return f"spark only ({sum((left - right).values())}): {only_l}\nduckdb only ({sum((right - left).values())}): {only_r}"
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.5e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(left: Counter, right: Counter) -> bool:
+    """Equal multisets, allowing floats that differ only by summation order.
+
+    Rows are compared exactly after rounding to six decimals; rows left over
+    on both sides are then paired when every float is within one unit of the
+    sixth decimal (a value on a rounding boundary can round either way) and
+    every other field is equal.
+    """
+    if left == right:
+        return True
+    only_l = list((left - right).elements())
+    only_r = list((right - left).elements())
+    if len(only_l) != len(only_r):
+        return False
+    for row in only_l:
+        match = next((i for i, other in enumerate(only_r) if _close(row, other)), None)
+        if match is None:
+            return False
+        only_r.pop(match)
+    return True

@@ -8,7 +8,7 @@ import pytest
 
 import ragline
 from ragline import jobs
-from tests.compare import diff, duck_rows, duck_views, spark_rows
+from tests.compare import diff, duck_rows, duck_views, same_rows, spark_rows
 
 SQL_FILES = sorted(Path(ragline.__file__).parent.rglob("*.sql"))
 
@@ -24,4 +24,4 @@ def test_query_matches_reference_sql(spark, sql_path, folder_name):
     columns = df.columns
     got = spark_rows(df, columns)
     want = duck_rows(duck_views(folder), sql_path.read_text(), columns)
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
