@@ -131,15 +131,16 @@ def mark_tables_processed(
 def latest_rule_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every status row with its latest flag derived from its table's newest run.
 
-    Corrected copies of the result and status days whose stored flags are
-    wrong are written to a fresh folder under the shared folder.
+    The whole stored history of results and status is written anew, with right
+    flags, to a fresh folder under the shared folder.
     """
     tf = _folder(spark, folder)
     rules = cat.normalize_rules(tf.read("rule_definition"))
+    status = tf.read("execution_status")
     out = new_work_folder(spark, "latest-flags")
-    snapshot.rewrite_latest_flags(tf.read("rule_results"), rules, f"{out}/rule_results")
-    snapshot.rewrite_latest_flags(tf.read("execution_status"), rules, f"{out}/execution_status")
-    return snapshot.latest_rule_snapshot(tf.read("execution_status"), rules)
+    snapshot.rewrite_latest_flags(tf.read("rule_results"), status, rules, f"{out}/rule_results")
+    snapshot.rewrite_latest_flags(status, status, rules, f"{out}/execution_status")
+    return snapshot.latest_rule_snapshot(status, rules)
 
 
 def latest_health_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,10 +129,10 @@ def unique_rules(rules: DataFrame) -> DataFrame:
     return rules.join(once.select("rule_id"), "rule_id", "left_semi")
 
 
-def first_rule_rows(rules: DataFrame) -> DataFrame:
-    """One row per rule id: its first row in catalog file order (needs ``catalog_row``)."""
-    first = rules.groupBy("rule_id").agg(F.min("catalog_row").alias("catalog_row"))
-    return rules.join(first, ["rule_id", "catalog_row"], "left_semi")
+def first_rule_rows(rules: DataFrame, *per: str) -> DataFrame:
+    """One row per rule id (and columns ``per``): its first row in catalog file order (needs ``catalog_row``)."""
+    first = rules.groupBy("rule_id", *per).agg(F.min("catalog_row").alias("catalog_row"))
+    return rules.join(first, ["rule_id", *per, "catalog_row"], "left_semi")
 
 
 def table_id_lookup(rules: DataFrame) -> DataFrame:

@@ -86,6 +86,7 @@ def grade_rules(rules: DataFrame, metrics: DataFrame, baseline: DataFrame | None
         F.col("error_code").alias("n_err"),
         F.col("started").alias("n_started"),
         F.col("ended").alias("n_ended"),
+        F.col("error_text").alias("n_text"),
     )
     den = metrics.filter(F.col("role") == "denominator").select(
         "rule_id",
@@ -93,6 +94,7 @@ def grade_rules(rules: DataFrame, metrics: DataFrame, baseline: DataFrame | None
         F.col("error_code").alias("d_err"),
         F.col("started").alias("d_started"),
         F.col("ended").alias("d_ended"),
+        F.col("error_text").alias("d_text"),
     )
     joined = rules.withColumn("_check", check_kind()).join(num, "rule_id", "left").join(den, "rule_id", "left")
     if baseline is None:
@@ -137,6 +139,7 @@ def grade_rules(rules: DataFrame, metrics: DataFrame, baseline: DataFrame | None
         "error_code",
         F.least("n_started", "d_started").alias("started"),
         F.greatest("n_ended", "d_ended").alias("ended"),
+        F.when(F.col("n_err").isNotNull(), F.col("n_text")).when(uses_d, F.col("d_text")).alias("error_text"),
     )
     return graded.withColumn(
         "result_rag", F.when(ok, grade("rule_result", "amber", "red"))
@@ -158,6 +161,7 @@ def failed_outcomes(checked_rules: DataFrame) -> DataFrame:
         "error_code",
         F.lit(None).cast("timestamp").alias("started"),
         F.lit(None).cast("timestamp").alias("ended"),
+        F.lit(None).cast("string").alias("error_text"),
         F.lit(None).cast("string").alias("result_rag"),
     )
 

@@ -31,7 +31,10 @@ r_k AS (
   SELECT t.*, trim(t.rule_id, ' ' || chr(9) || chr(160)) AS rid, u.data_schema AS k_schema, u.data_table AS k_table
   FROM rule_results t LEFT JOIN uniq u ON u.rule_id = trim(t.rule_id, ' ' || chr(9) || chr(160))
 ),
-r_m AS (SELECT k_schema, k_table, max(run_seq) AS mx FROM r_k GROUP BY ALL),
+r_m AS (
+  SELECT u.data_schema AS k_schema, u.data_table AS k_table, max(run_seq) AS mx
+  FROM execution_status t JOIN uniq u ON u.rule_id = trim(t.rule_id, ' ' || chr(9) || chr(160)) GROUP BY ALL
+),
 r_f AS (
   SELECT k.*, CASE WHEN k.run_seq = m.mx THEN 'Y' ELSE 'N' END AS is_latest
   FROM r_k k LEFT JOIN r_m m ON m.k_schema = k.k_schema AND m.k_table = k.k_table

@@ -61,6 +61,7 @@ class MetricValue:
     error_code: str | None
     started: datetime
     ended: datetime
+    error_text: str | None = None
 
 
 def _as_query(spark: SparkSession, key: str, text: str) -> DataFrame:
@@ -70,7 +71,9 @@ def _as_query(spark: SparkSession, key: str, text: str) -> DataFrame:
     not parse and nothing but a query can run.
     """
     df = spark.sql(f"SELECT * FROM (\n{text}\n) AS rule_query LIMIT 1")
-    first = df[df.columns[0]].try_cast("double")
+    # By position: names may repeat, or hold a dot that would read as a field access.
+    df = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    first = F.col("c0").try_cast("double")
     return df.select(
         F.lit(key).alias("sql_key"),
         F.when(~F.isnan(first), first).alias("value"),
@@ -84,15 +87,29 @@ def _run_batch(frames: list[tuple[str, DataFrame]]) -> dict[str, float | None]:
     return {row["sql_key"]: row["value"] for row in union.collect()}
 
 
-def _run_isolating(frames: list[tuple[str, DataFrame]], out: dict, failed: set) -> None:
+def error_text(error: Exception) -> str:
+    """The first line of a query's error, which names what it didn't find or couldn't compute."""
+    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+    return (text or type(error).__name__).strip().splitlines()[0]
+
+
+def _is_query_error(spark: SparkSession, error: Exception) -> bool:
+    """False for a cancelled job or a stopped session: those say nothing about a rule."""
+    java = spark.sparkContext._jsc
+    return java is not None and not java.sc().isStopped() and "cancelled" not in str(error).lower()
+
+
+def _run_isolating(frames: list[tuple[str, DataFrame]], out: dict, failed: dict[str, str]) -> None:
     if not frames:
         return
     try:
         out.update(_run_batch(frames))
-    except Exception:
-        # Any failure while running is pinned on one text by splitting the batch.
+    except (PySparkException, Py4JJavaError) as error:
+        if not _is_query_error(frames[0][1].sparkSession, error):
+            raise
+        # A failure while running is pinned on one text by splitting the batch.
         if len(frames) == 1:
-            failed.add(frames[0][0])
+            failed[frames[0][0]] = error_text(error)
             return
         mid = len(frames) // 2
         _run_isolating(frames[:mid], out, failed)
@@ -114,8 +131,10 @@ def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], batch_size
         key, text = item
         try:
             return key, _as_query(spark, key, text)
-        except (PySparkException, Py4JJavaError):
-            return key, None
+        except (PySparkException, Py4JJavaError) as error:
+            if not _is_query_error(spark, error):
+                raise
+            return key, error_text(error)
 
     # Parsing and analysis happen on the driver, one text at a time; a few
     # threads keep the driver busy while others wait on catalog lookups.
@@ -123,14 +142,14 @@ def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], batch_size
         planned_all = list(pool.map(plan, sorted(distinct.items())))
     planned: list[tuple[str, DataFrame]] = []
     for key, df in planned_all:
-        if df is None:
-            results.append(MetricValue(key, None, QUERY_FAILED, now, now))
+        if isinstance(df, str):
+            results.append(MetricValue(key, None, QUERY_FAILED, now, now, df))
         else:
             planned.append((key, df))
 
     def run(batch):
         values: dict[str, float | None] = {}
-        failed: set[str] = set()
+        failed: dict[str, str] = {}
         began = datetime.now(timezone.utc)
         _run_isolating(batch, values, failed)
         return batch, values, failed, began, datetime.now(timezone.utc)
@@ -143,7 +162,7 @@ def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], batch_size
     for batch, values, failed, began, ended in outcomes:
         for key, _ in batch:
             if key in failed:
-                results.append(MetricValue(key, None, QUERY_FAILED, began, ended))
+                results.append(MetricValue(key, None, QUERY_FAILED, began, ended, failed[key]))
             elif key not in values:
                 results.append(MetricValue(key, None, EMPTY_RESULT, began, ended))
             else:
@@ -152,7 +171,7 @@ def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], batch_size
 
 
 METRIC_VALUES_SCHEMA = (
-    "sql_text string, value double, metric_error string, started timestamp, ended timestamp"
+    "sql_text string, value double, metric_error string, started timestamp, ended timestamp, error_text string"
 )
 
 
@@ -178,7 +197,7 @@ def rule_metric_requests(rules: DataFrame, roles: str = "all") -> DataFrame:
 
 
 def evaluate_metrics(spark: SparkSession, requests: DataFrame) -> DataFrame:
-    """Run the requested SQL and return (rule_id, role, value, error_code, started, ended).
+    """Run the requested SQL and return (rule_id, role, value, error_code, started, ended, error_text).
 
     Only the distinct SQL texts travel to the driver and one value per text
     comes back; the per-rule rows are built by a join on the text.
@@ -190,7 +209,7 @@ def evaluate_metrics(spark: SparkSession, requests: DataFrame) -> DataFrame:
         if text is None:
             continue
         m = by_key[sql_key(text)]
-        rows.append((text, m.value, m.error_code, m.started, m.ended))
+        rows.append((text, m.value, m.error_code, m.started, m.ended, m.error_text))
     values = spark.createDataFrame(rows, METRIC_VALUES_SCHEMA)
     return requests.join(values, "sql_text", "left").select(
         "rule_id",
@@ -201,6 +220,7 @@ def evaluate_metrics(spark: SparkSession, requests: DataFrame) -> DataFrame:
         ),
         "started",
         "ended",
+        "error_text",
     )
 
 

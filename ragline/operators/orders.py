@@ -85,7 +85,7 @@ def completeness_profile(df: DataFrame) -> DataFrame:
         "column_name",
         F.col("_rows").alias("rows"),
         "missing",
-        r2(F.lit(100.0) * F.col("missing") / F.col("_rows")).alias("missing_pct"),
+        r2(F.try_divide(F.lit(100.0) * F.col("missing"), F.col("_rows"))).alias("missing_pct"),
     )
 
 

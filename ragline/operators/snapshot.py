@@ -31,37 +31,48 @@ def attach_tables(rows: DataFrame, rules: DataFrame, how: str = "inner") -> Data
     return rows.withColumn("rule_id", trim_ws("rule_id")).join(rule_tables(rules), "rule_id", how)
 
 
+def _same(keys: Sequence[str]) -> list:
+    """Join conditions on keys in which a NULL equals a NULL; sides are named ``rows`` and ``newest``."""
+    return [F.col(f"rows.{k}").eqNullSafe(F.col(f"newest.{k}")) for k in keys]
+
+
 def flag_latest(rows: DataFrame, keys: Sequence[str], flag: str = "is_latest") -> DataFrame:
     """Add ``flag``: 'Y' on rows of their table's largest run_seq, else 'N'.
 
-    Rows whose key has a NULL part belong to no table and are never latest.
+    A key may have NULL parts: a table without a source or schema is still a table.
     """
     newest = rows.groupBy(*keys).agg(F.max("run_seq").alias("_newest"))
-    joined = rows.join(newest, list(keys), "left")
-    return joined.withColumn(
-        flag,
-        F.when(F.col("run_seq") == F.col("_newest"), F.lit("Y")).otherwise(F.lit("N")),
-    ).drop("_newest")
+    latest = F.when(F.col("run_seq") == F.col("_newest"), F.lit("Y")).otherwise(F.lit("N"))
+    return rows.alias("rows").join(newest.alias("newest"), _same(keys), "left").select("rows.*", latest.alias(flag))
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only the rows of each table's largest run_seq."""
     newest = rows.groupBy(*keys).agg(F.max("run_seq").alias("run_seq"))
-    return rows.join(newest, [*keys, "run_seq"], "left_semi")
+    return rows.alias("rows").join(newest.alias("newest"), _same([*keys, "run_seq"]), "left_semi")
 
 
 def latest_rule_snapshot(status: DataFrame, rules: DataFrame) -> DataFrame:
     """Each status row with its derived latest flag (table = trimmed schema and table)."""
-    keyed = attach_tables(status, rules, "left")
-    flagged = flag_latest(keyed, ["data_schema", "data_table"])
-    return flagged.select("execution_id", "rule_id", "run_seq", "is_latest")
+    return rule_rows_flagged(status, rules).select("execution_id", "rule_id", "run_seq", "is_latest")
+
 
+def rule_rows_flagged(rows: DataFrame, rules: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """Result or status rows (all stored columns) with their table and the derived flag in ``is_latest``.
 
-def rule_rows_flagged(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Result or status rows (all stored columns) with their table and the derived flag in ``is_latest``."""
-    tables = rule_tables(rules).select("rule_id", "data_schema", "data_table")
+    A table's newest run is the largest run_seq among its rows in ``status`` (default: ``rows``), so
+    a run whose rules all failed leaves no result latest. Rows whose rule has no single table are never latest.
+    """
+    newest = (
+        attach_tables(rows if status is None else status, rules)
+        .groupBy("data_schema", "data_table")
+        .agg(F.max("run_seq").alias("_newest"))
+    )
+    tables = rule_tables(rules).select("rule_id", "data_schema", "data_table", F.lit(True).alias("_known"))
     keyed = rows.withColumn("rule_id", trim_ws("rule_id")).join(tables, "rule_id", "left")
-    return flag_latest(keyed, ["data_schema", "data_table"])
+    latest = F.when(F.col("_known") & (F.col("run_seq") == F.col("_newest")), F.lit("Y")).otherwise(F.lit("N"))
+    joined = keyed.alias("rows").join(newest.alias("newest"), _same(["data_schema", "data_table"]), "left")
+    return joined.select("rows.*", latest.alias("is_latest")).drop("_known")
 
 
 HEALTH_KEYS = ("data_source", "data_schema", "data_table")
@@ -99,38 +110,16 @@ def latest_flag_audit(
         ).select(F.lit(name).alias("output_table"), "rows", "wrong_flags")
 
     return (
-        audit("rule_results", rule_rows_flagged(results, rules), "is_latest_snapshot_flag")
+        audit("rule_results", rule_rows_flagged(results, rules, status), "is_latest_snapshot_flag")
         .unionByName(audit("execution_status", rule_rows_flagged(status, rules), "is_latest_snapshot_flag"))
         .unionByName(audit("element_health", flag_latest(element_health, HEALTH_KEYS), "is_latest_snapshot"))
         .unionByName(audit("table_health", flag_latest(table_health, HEALTH_KEYS), "is_latest_snapshot"))
     )
 
 
-def rewrite_latest_flags(rows: DataFrame, rules: DataFrame, path: str, flag: str = "is_latest_snapshot_flag") -> int:
-    """Write result or status rows with corrected latest flags, rewriting only days that change.
-
-    Rows are stored partitioned by ``snapshot_date``. Only the days holding a
-    row whose stored flag differs from the derived one are rewritten (dynamic
-    partition overwrite); after a run that is typically the new day and the
-    day of each rerun table's previous run, not the whole history.
-    Returns the number of days rewritten.
-    """
-    columns = rows.columns
-    flagged = rule_rows_flagged(rows, rules)
-    wrong = F.col(flag).isNull() | (F.col(flag) != F.col("is_latest"))
-    days = flagged.filter(wrong).select("snapshot_date").distinct()
-    day_count = days.count()
-    if day_count == 0:
-        return 0
-    fixed = (
-        flagged.join(days, "snapshot_date", "left_semi")
-        .withColumn(flag, F.col("is_latest"))
-        .select(*columns)
-    )
-    (
-        fixed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    return day_count
+def rewrite_latest_flags(
+    rows: DataFrame, status: DataFrame, rules: DataFrame, path: str, flag: str = "is_latest_snapshot_flag"
+) -> None:
+    """Write the whole history of result or status rows anew, partitioned by day, with right latest flags."""
+    fixed = rule_rows_flagged(rows, rules, status).withColumn(flag, F.col("is_latest")).select(*rows.columns)
+    fixed.write.partitionBy("snapshot_date").parquet(path)

@@ -47,17 +47,15 @@ def variance_warmup(variance_rules: DataFrame, results: DataFrame, as_of) -> Dat
     )
 
 
-def variance_baseline(variance_rules: DataFrame, results: DataFrame, as_of, max_window: int | None = None) -> DataFrame:
+def variance_baseline(variance_rules: DataFrame, results: DataFrame, as_of) -> DataFrame:
     """(rule_id, rows_used, baseline): r2 of the mean of each rule's newest N numerators.
 
     Rules still in warm-up are left out. Ranking uses one window for all rules;
-    the literal bound ``max_window`` on the rank lets Spark keep only the top
+    a literal bound on the rank, the longest window, lets Spark keep only the top
     rows of each rule in every partition before the shuffle, so even a rule
     holding a third of all history only ships its newest N rows.
     """
-    if max_window is None:
-        top = variance_rules.agg(F.max("process_days")).first()[0]
-        max_window = int(top or 0)
+    max_window = int(variance_rules.agg(F.max("process_days")).first()[0] or 0)
     order = [F.col(c).desc() for c in HISTORY_ORDER]
     ranked = (
         history_before(results, as_of)

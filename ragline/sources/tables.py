@@ -84,7 +84,8 @@ class TableFolder:
 
     def catalog(self) -> DataFrame:
         """The rule catalog as stored, with a column giving each row's place in file order."""
-        return self.read("rule_definition").withColumn("catalog_row", F.monotonically_increasing_id())
+        place = F.struct("_metadata.file_path", "_metadata.row_index")
+        return self.read("rule_definition").select("*", place.alias("catalog_row"))
 
     @cached_property
     def names(self) -> list[str]:

@@ -83,25 +83,47 @@ def test_resumed_run_equals_uninterrupted_run(spark, setup, sf001):
     assert resumed.count() == resumed.select("rule_id").distinct().count()
 
 
-def test_rewrite_touches_only_days_with_wrong_flags(spark, sf001):
-    from ragline.operators import catalog as cat
-    from ragline.operators.snapshot import latest_rule_snapshot, rewrite_latest_flags
+def test_rewritten_history_is_whole_and_rightly_flagged(spark, sf001):
+    from ragline.operators.snapshot import rewrite_latest_flags
 
     tf = TableFolder(spark, sf001)
     rules = cat.normalize_rules(tf.read("rule_definition"))
     status = tf.read("execution_status")
     out = tempfile.mkdtemp(prefix="ragline-flags-") + "/status"
-    days = rewrite_latest_flags(status, rules, out)
-    derived = latest_rule_snapshot(status, rules)
-    wrong = (
-        status.join(derived.withColumnRenamed("rule_id", "r").dropDuplicates(["execution_id", "run_seq"]),
-                    ["execution_id", "run_seq"])
-        .filter(F.col("is_latest_snapshot_flag") != F.col("is_latest"))
-        .select("snapshot_date").distinct().count()
-    )
-    assert days == wrong > 0
+    rewrite_latest_flags(status, status, rules, out)
     written = spark.read.parquet(out)
-    assert written.select("snapshot_date").distinct().count() == days
+    assert written.count() == status.count()
+    tables = cat.unique_rules(rules).select("rule_id", "data_schema", "data_table")
+    latest = written.filter("is_latest_snapshot_flag = 'Y'").join(tables, "rule_id")
+    per_table = latest.groupBy("data_schema", "data_table").agg(F.count_distinct("run_seq").alias("runs"))
+    assert per_table.filter("runs <> 1").count() == 0 < per_table.count()
+
+
+def test_after_a_run_each_table_has_one_latest_run(spark, setup):
+    _, store, inputs = setup
+    runs.scheduled_quality_run(spark, store, inputs, AS_OF)
+    for name, flag in (("execution_status", "is_latest_snapshot_flag"), ("element_health", "is_latest_snapshot")):
+        rows = store.read_flagged(name, inputs.rules()).filter(F.col(flag) == "Y")
+        if name == "execution_status":
+            rows = rows.join(cat.unique_rules(inputs.rules()).select("rule_id", "data_schema", "data_table"), "rule_id")
+        per_table = rows.groupBy("data_schema", "data_table").agg(F.count_distinct("run_seq").alias("runs"))
+        assert per_table.filter("runs <> 1").count() == 0 < per_table.count()
+
+
+def test_a_run_for_an_old_day_stays_older(spark, setup):
+    _, store, inputs = setup
+    tables = cat.tables_frame(spark, [("staging", "stg_orders")])
+    newest = store.read("execution_status").agg(F.max("run_seq")).first()[0]
+    planned = runs.plan_run(spark, store, inputs.rules(), tables, "2024-01-02")
+    assert planned.first()["run_seq"] < newest
+
+
+def test_a_stop_after_the_ledger_repeats_nothing(spark, setup):
+    _, store, inputs = setup
+    pending = runs.pending_tables(inputs.refresh, inputs.run_state, AS_OF)
+    planned = runs.plan_run(spark, store, inputs.rules(), pending, AS_OF)
+    store.commit(planned)  # the last write of a run
+    assert runs.scheduled_quality_run(spark, store, inputs, AS_OF).collect() == []
 
 
 def test_empty_batch_writes_nothing(spark):
