@@ -25,7 +25,7 @@ SUBWORDS = (3, 4, 5)
 #: Labelled rows per language that the model is fitted on, about; drawn by a hash of the id.
 TRAIN_ROWS = 1500
 EPOCHS, RATE = 4, 2.0
-REJECT_BELOW = 0.5
+REJECT_BELOW = 0.4
 UNDETERMINED = "und"
 
 #: Bytes of a long text looked at together.
@@ -87,7 +87,7 @@ class LanguageModel:
 
 
 def train(rows: list[tuple[np.ndarray, np.ndarray, int]], languages: list[str], seed: int = 7) -> LanguageModel:
-    """Stochastic gradient descent over rows of (buckets, their shares of the text, class)."""
+    """Stochastic gradient descent over rows of (buckets, how often each occurs, class)."""
     rng = np.random.default_rng(seed)
     embed = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     out, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))
@@ -97,7 +97,8 @@ def train(rows: list[tuple[np.ndarray, np.ndarray, int]], languages: list[str],
     for step in range(steps if len(seen) else 0):
         if step % len(seen) == 0:
             rng.shuffle(seen)
-        buckets, share, label = rows[seen[step % len(seen)]]
+        buckets, counts, label = rows[seen[step % len(seen)]]
+        share = counts / counts.sum()
         mean = share @ embed[buckets]
         error = softmax(mean @ out + bias)
         error[label] -= 1
@@ -107,7 +108,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray, int]], languages: list[str],
         bias -= 0.01 * rate * error
         embed[buckets] -= rate * share[:, None] * back * min(len(buckets), 50)
     model = LanguageModel(languages, embed @ out, bias)
-    checked = [(share @ model.table[buckets] + bias, label) for buckets, share, label in (rows[i] for i in unseen)]
+    checked = [(counts / counts.sum() @ model.table[buckets] + bias, label) for buckets, counts, label in (rows[i] for i in unseen)]
     if checked:
         scores, right = np.array([s for s, _ in checked]), np.array([label for _, label in checked])
         wrong = 1 / (len(right) + 1)  # one wrong row is allowed for; else a flawless check would mean full certainty
@@ -141,19 +142,22 @@ class LanguageDetector:
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
         share = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, train_rows / n)]) if counts else None
 
-        @F.pandas_udf("buckets array<int>, share array<double>")
+        @F.pandas_udf("buckets binary, counts binary")  # packed, for the driver to hold them as they are
         def histogram(texts: pd.Series) -> pd.DataFrame:
             rows = []
             for text in texts:
                 found = np.concatenate(list(subwords(text)) or [np.zeros(0, np.int32)])
                 buckets, n = np.unique(found, return_counts=True)
-                rows.append((buckets, n / max(1, n.sum())))
-            return pd.DataFrame(rows, columns=["buckets", "share"])
+                rows.append((buckets.astype("<u2").tobytes(), n.astype("<f4").tobytes()))
+            return pd.DataFrame(rows, columns=["buckets", "counts"])
 
         languages = sorted(counts)
-        drawn = docs.where(draw < share[F.col("lang")]).select("lang", histogram("text").alias("h")).select("lang", "h.*").toPandas() if counts else pd.DataFrame(columns=["lang", "buckets", "share"])
-        number = {lang: i for i, lang in enumerate(languages)}
-        rows = [(np.asarray(b), np.asarray(s), number[lang]) for lang, b, s in zip(drawn["lang"], drawn["buckets"], drawn["share"]) if len(b)]
+        rows = []
+        if counts:
+            drawn = docs.where(draw < share[F.col("lang")]).select("lang", histogram("text").alias("h")).select("lang", "h.*")
+            for row in drawn.toLocalIterator():
+                if row["buckets"]:
+                    rows.append((np.frombuffer(row["buckets"], "<u2"), np.frombuffer(row["counts"], "<f4"), languages.index(row["lang"])))
         return cls(spark, train(rows, languages))
 
     def detect(self, text: Column) -> Column:

@@ -172,8 +172,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     words = grams.where("gram % 2 <> 0")
     total, kinds = (x or 0 for x in words.agg(F.sum("count"), F.count(F.lit(1))).first())
     often = -(-total // COMMON_WORDS)
-    common = words.where(F.col("count") >= often).toPandas()  # at most COMMON_WORDS rows
-    keys, counts = common["gram"].to_numpy(np.int64).view(np.uint64), common["count"].to_numpy(np.int64)
+    common = words.where(F.col("count") >= often).toArrow()  # at most COMMON_WORDS rows
+    keys, counts = common["gram"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(keys)
     shared = spark.sparkContext.broadcast((build_filter(grams, total), keys[order], counts[order]))
     unit = float(np.log10(total + kinds + 1))

@@ -18,7 +18,7 @@ import math
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -51,12 +51,12 @@ def _grams(word: str) -> list[str]:
 class LetterModels:
     """Log-likelihood ratio of words under the toxic and the ordinary model.
 
-    ``counts`` maps each word to its number of uses in ordinary and in toxic texts.
+    ``counts`` yields words with their numbers of uses in ordinary and in toxic texts.
     """
 
-    def __init__(self, counts: dict[str, tuple[int, int]]):
+    def __init__(self, counts: Iterable[tuple[str, int, int]]):
         self.uses: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-        for word, (ordinary, toxic) in counts.items():
+        for word, ordinary, toxic in counts:
             for gram in _grams(word):
                 use = self.uses[gram]
                 use[0] += ordinary
@@ -191,8 +191,8 @@ class ToxicityModel:
         sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id")
         sample = cut_lineage(sample.withColumn("checks", F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0))
         words = sample.where("NOT checks").select("toxic", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), 1)).alias("word"))
-        counts = words.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas()
-        ratios = LetterModels(dict(zip(counts["word"], zip(counts["ordinary"].tolist(), counts["toxic"].tolist())))).ratios()
+        counts = words.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
+        ratios = LetterModels(zip(*(counts[c].to_pylist() for c in ("word", "ordinary", "toxic")))).ratios()
         model = cls(spark, ratios, (0.0, 1.0, 0.0))
         checked = sample.where("checks").select("toxic", model.ratio(F.col("text")).alias("ratio")).toPandas()
         model.fitted = calibrate(checked["ratio"].to_numpy(float), checked["toxic"].to_numpy() == 1)
