@@ -32,7 +32,7 @@ _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: Cuts a text only where SPLIT always does, so that a whole word with its punctuation can be remembered.
 WORDS = re.compile(f"[{_WHITE}]+(?![^{_WHITE}])| ?[^{_WHITE}]+|[{_WHITE}]+")
 
-REMEMBERED = 500_000
+REMEMBERED = 700_000
 
 
 def read_ranks(path: str) -> list[bytes]:
