@@ -33,7 +33,8 @@ keyed AS (
   FROM res r JOIN uniq u ON u.rule_id = trim(r.rule_id, ' ' || chr(9) || chr(160))
 ),
 newest AS (SELECT data_source, data_schema, data_table, max(run_seq) AS run_seq FROM keyed GROUP BY ALL),
-latest AS (SELECT k.* FROM keyed k JOIN newest m USING (data_source, data_schema, data_table, run_seq))
+latest AS (SELECT k.* FROM keyed k JOIN newest m
+    ON k.run_seq = m.run_seq AND k.data_source IS NOT DISTINCT FROM m.data_source AND k.data_schema IS NOT DISTINCT FROM m.data_schema AND k.data_table IS NOT DISTINCT FROM m.data_table)
 SELECT data_schema, data_table, count(DISTINCT trim(rule_id, ' ' || chr(9) || chr(160))) AS critical_rules,
   count(*) FILTER (WHERE result_rag = 'Red') AS red,
   count(*) FILTER (WHERE result_rag = 'Amber') AS amber,

@@ -28,7 +28,7 @@ uniq AS (
   SELECT * FROM norm WHERE rule_id IN (SELECT rule_id FROM norm GROUP BY rule_id HAVING count(*) = 1)
 ),
 r_k AS (
-  SELECT t.*, trim(t.rule_id, ' ' || chr(9) || chr(160)) AS rid, u.data_schema AS k_schema, u.data_table AS k_table
+  SELECT t.*, trim(t.rule_id, ' ' || chr(9) || chr(160)) AS rid, u.rule_id AS k_rule, u.data_schema AS k_schema, u.data_table AS k_table
   FROM rule_results t LEFT JOIN uniq u ON u.rule_id = trim(t.rule_id, ' ' || chr(9) || chr(160))
 ),
 r_m AS (
@@ -36,17 +36,17 @@ r_m AS (
   FROM execution_status t JOIN uniq u ON u.rule_id = trim(t.rule_id, ' ' || chr(9) || chr(160)) GROUP BY ALL
 ),
 r_f AS (
-  SELECT k.*, CASE WHEN k.run_seq = m.mx THEN 'Y' ELSE 'N' END AS is_latest
-  FROM r_k k LEFT JOIN r_m m ON m.k_schema = k.k_schema AND m.k_table = k.k_table
+  SELECT k.*, CASE WHEN k.k_rule IS NOT NULL AND k.run_seq = m.mx THEN 'Y' ELSE 'N' END AS is_latest
+  FROM r_k k LEFT JOIN r_m m ON m.k_schema IS NOT DISTINCT FROM k.k_schema AND m.k_table IS NOT DISTINCT FROM k.k_table
 ),
 s_k AS (
-  SELECT t.*, trim(t.rule_id, ' ' || chr(9) || chr(160)) AS rid, u.data_schema AS k_schema, u.data_table AS k_table
+  SELECT t.*, trim(t.rule_id, ' ' || chr(9) || chr(160)) AS rid, u.rule_id AS k_rule, u.data_schema AS k_schema, u.data_table AS k_table
   FROM execution_status t LEFT JOIN uniq u ON u.rule_id = trim(t.rule_id, ' ' || chr(9) || chr(160))
 ),
-s_m AS (SELECT k_schema, k_table, max(run_seq) AS mx FROM s_k GROUP BY ALL),
+s_m AS (SELECT k_schema, k_table, max(run_seq) AS mx FROM s_k WHERE k_rule IS NOT NULL GROUP BY ALL),
 s_f AS (
-  SELECT k.*, CASE WHEN k.run_seq = m.mx THEN 'Y' ELSE 'N' END AS is_latest
-  FROM s_k k LEFT JOIN s_m m ON m.k_schema = k.k_schema AND m.k_table = k.k_table
+  SELECT k.*, CASE WHEN k.k_rule IS NOT NULL AND k.run_seq = m.mx THEN 'Y' ELSE 'N' END AS is_latest
+  FROM s_k k LEFT JOIN s_m m ON m.k_schema IS NOT DISTINCT FROM k.k_schema AND m.k_table IS NOT DISTINCT FROM k.k_table
 ),
 e_m AS (SELECT data_source, data_schema, data_table, max(run_seq) AS mx FROM element_health GROUP BY ALL),
 e_f AS (
