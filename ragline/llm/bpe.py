@@ -111,34 +111,48 @@ class Encoder(dict):
         ids, rank_of = list(piece.translate(self.of_byte)), self.merged.get
         end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        # Rank of the pair that starts at each position; none if it isn't a token or the position is merged away.
+        ranks = [*map(rank_of, zip(ids, ids[1:])), None]
         # A heap entry is rank and position of a pair in one number.
-        heap = [m << 32 | i for i, m in enumerate(map(rank_of, zip(ids, ids[1:]))) if m is not None]
+        bits = end.bit_length()
+        place = (1 << bits) - 1
+        heap = [m << bits | i for i, m in enumerate(ranks) if m is not None]
         heapify(heap)
         while heap:
             entry = heappop(heap)
-            m, i = entry >> 32, entry & 0xFFFFFFFF
-            if (j := after[i]) >= end or rank_of((ids[i], ids[j])) != m:
+            m, i = entry >> bits, entry & place
+            if ranks[i] != m:
                 continue  # one of the two has been merged since
-            ids[i], ids[j] = m, -1
+            j = after[i]
+            ids[i], ids[j], ranks[i], ranks[j] = m, -1, None, None
             after[i] = k = after[j]
             if k < end:
                 before[k] = i
                 if (n := rank_of((m, ids[k]))) is not None:
-                    heappush(heap, n << 32 | i)
-            if (h := before[i]) >= 0 and (n := rank_of((ids[h], m))) is not None:
-                heappush(heap, n << 32 | h)
+                    ranks[i] = n
+                    heappush(heap, n << bits | i)
+            if (h := before[i]) >= 0:
+                ranks[h] = n = rank_of((ids[h], m))
+                if n is not None:
+                    heappush(heap, n << bits | h)
         return tuple([i for i in ids if i >= 0])
 
-    def __missing__(self, text: str) -> tuple[int, ...]:
-        parts = SPLIT.findall(text)
-        keep = len(text) <= 64
-        if len(parts) > 1:
-            keep = keep and all(map(self.__contains__, parts))  # else likely a rare word with a stop after it
-            ids = tuple(chain.from_iterable(map(self.__getitem__, parts)))
-        else:
-            piece = text.encode("utf-8", "replace")
+    def resolve(self, part: str) -> tuple[int, ...]:
+        """Ids of one match of SPLIT."""
+        if (ids := self.get(part)) is None:
+            piece = part.encode("utf-8", "replace")
             i = self.whole.find(piece)
             ids = (i,) if self.tokens[i] == piece else self.merge(piece)
+            if len(part) <= 64:
+                self[part] = ids
+        return ids
+
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        parts = SPLIT.findall(text)
+        if len(parts) == 1:
+            return self.resolve(text)
+        keep = len(text) <= 64 and all(map(self.__contains__, parts))  # else likely a rare word with a stop after it
+        ids = tuple(chain.from_iterable(map(self.resolve, parts)))
         if keep:
             self[text] = ids
         return ids
