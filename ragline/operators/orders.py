@@ -40,25 +40,36 @@ def _valid_amount():
 def stg_dw_amount_mismatch(stg: DataFrame, dw: DataFrame) -> DataFrame:
     """Orders present on both sides where no staged amount equals any warehouse amount.
 
-    NULL and NaN amounts never match. Amount pairs are matched with an
-    equi-join on (order_id, amount) over distinct pairs, so no order's rows are
-    paired with each other.
+    NULL and NaN amounts never match. Both tables are read once and grouped by
+    (order, amount), then by order, with partial aggregation before each
+    shuffle, so no order's rows are paired with each other.
     """
-    def side(df: DataFrame, prefix: str) -> DataFrame:
-        valid = F.when(_valid_amount(), F.col("total_amount"))
-        return (
-            df.filter(F.col("order_id").isNotNull())
-            .groupBy("order_id")
-            .agg(F.min(valid).alias(f"{prefix}_min_amount"), F.max(valid).alias(f"{prefix}_max_amount"))
+    def side(df: DataFrame, staged: bool) -> DataFrame:
+        return df.filter(F.col("order_id").isNotNull()).select(
+            "order_id", F.when(_valid_amount(), F.col("total_amount")).alias("amount"), F.lit(staged).alias("staged")
         )
 
-    def pairs(df: DataFrame) -> DataFrame:
-        return df.filter(F.col("order_id").isNotNull() & _valid_amount()).select("order_id", "total_amount").distinct()
-
-    agreeing = pairs(stg).join(pairs(dw), ["order_id", "total_amount"], "left_semi").select("order_id").distinct()
-    both = side(stg, "stg").join(side(dw, "dw"), "order_id")
-    return both.join(agreeing, "order_id", "left_anti").select(
-        "order_id", "stg_min_amount", "stg_max_amount", "dw_min_amount", "dw_max_amount"
+    amounts = (
+        side(stg, True)
+        .unionByName(side(dw, False))
+        .groupBy("order_id", "amount")
+        .agg(F.bool_or("staged").alias("in_stg"), F.bool_or(~F.col("staged")).alias("in_dw"))
+    )
+    ends = {
+        f"{table}_{name}_amount": end(F.when(F.col(f"in_{table}"), F.col("amount")))
+        for table in ("stg", "dw")
+        for name, end in (("min", F.min), ("max", F.max))
+    }
+    return (
+        amounts.groupBy("order_id")
+        .agg(
+            F.bool_or("in_stg").alias("in_stg"),
+            F.bool_or("in_dw").alias("in_dw"),
+            F.bool_or(F.col("in_stg") & F.col("in_dw") & F.col("amount").isNotNull()).alias("agrees"),
+            *[c.alias(name) for name, c in ends.items()],
+        )
+        .filter(F.col("in_stg") & F.col("in_dw") & ~F.col("agrees"))
+        .select("order_id", *ends)
     )
 
 

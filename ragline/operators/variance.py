@@ -115,10 +115,10 @@ def variance_history_backfill(variance_rules: DataFrame, results: DataFrame) ->
     expected result is that of a run made right after the rows before it;
     ``agrees`` compares it with what was stored.
 
-    The N rows before a row are found with an equi-join on (rule, block of N
-    positions): a row meets only its own block and the one before, so every
-    row has at most 2N partners and a rule with a huge history is spread over
-    many blocks instead of one task.
+    A rule's history is cut into blocks of N positions, and each row is copied
+    into its own block and the next. The N rows before a row then lie in its
+    block, so one window per block averages them, and a rule with a huge
+    history is spread over many blocks instead of one task.
     """
     rows = history_positions(
         results.dropDuplicates()
@@ -128,24 +128,21 @@ def variance_history_backfill(variance_rules: DataFrame, results: DataFrame) ->
         "_block",
         F.when(F.col("process_days") > 0, F.floor(F.col("_pos") / F.col("process_days"))).otherwise(F.col("_pos")),
     )
-    partners = rows.select(
-        "rule_id",
-        F.col("_pos").alias("_p_pos"),
-        F.col("numerator_result").alias("_p_num"),
-        F.explode(F.array(F.col("_block"), F.col("_block") + 1)).alias("_block"),
-    )
-    window_rows = (
-        rows.select("execution_id", "rule_id", "_pos", "_block", "process_days")
-        .join(partners, ["rule_id", "_block"])
-        .filter((F.col("_p_pos") < F.col("_pos")) & (F.col("_p_pos") >= F.col("_pos") - F.col("process_days")))
-        .groupBy("rule_id", "execution_id", "_pos")
-        .agg(F.avg("_p_num").alias("_mean"))
+    # A frame's length must be a literal: one frame for each window length in the catalog.
+    lengths = sorted(r[0] for r in variance_rules.select("process_days").filter("process_days > 0").distinct().collect())
+    in_block = Window.partitionBy("rule_id", "_in").orderBy("_pos")
+    means = [
+        F.when(F.col("process_days") == n, F.avg("numerator_result").over(in_block.rowsBetween(-n, -1))) for n in lengths
+    ]
+    averaged = (
+        rows.withColumn("_in", F.explode(F.array(F.col("_block"), F.col("_block") + 1)))
+        .withColumn("_mean", F.coalesce(*means, F.lit(None).cast("double")))
+        .filter(F.col("_in") == F.col("_block"))
     )
     b = r2(F.col("_mean"))
     in_warmup = F.col("_pos") < F.col("process_days")
     graded = (
-        rows.join(window_rows, ["rule_id", "execution_id", "_pos"], "left")
-        .withColumn(
+        averaged.withColumn(
             "expected_result",
             F.when(in_warmup, F.lit(None).cast("double")).when(b != 0, variance_change(F.col("numerator_result"), b)),
         )
