@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from ragline.functions import grade
 from ragline.operators import catalog as cat
-from ragline.operators import checks, health, history, invariants, orders, recon, snapshot, summary, variance
+from ragline.operators import (
+    checks, expressions, health, history, invariants, orders, recon, snapshot, summary, variance,
+)
 from ragline.operators.metrics import scalar_sql_metric
-from ragline.operators.outputs import build_result_rows, build_status_rows
+from ragline.operators.outputs import build_result_rows, build_status_rows, failure_reasons
 from ragline.plans import run as runs
-from ragline.session import new_work_folder
+from ragline.session import cut_lineage, new_work_folder
 from ragline.sources.store import RunStore
 from ragline.sources.tables import TableFolder
 
@@ -33,6 +35,7 @@ RUN_DAY = "2024-03-31"
 SUMMARY_DAY = "2024-03-30"
 RECON_DAY = "2024-03-23"
 RERUN_TABLES = (("staging", "stg_orders"), ("sales", "dw_orders"))
+WATCHED_TABLES = ("stg_orders", "dw_orders", "orders", "lineitem", "customer", "part", "supplier", "nation", "events")
 
 
 def _folder(spark: SparkSession, folder: str) -> TableFolder:
@@ -684,3 +687,69 @@ def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
 def red_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule: the longest and the current run of consecutive Red results."""
     return history.red_streaks(_folder(spark, folder).read("rule_results"))
+
+
+# -- rules given as expressions -----------------------------------------------
+
+
+def _monitored(tf: TableFolder):
+    """Read a monitored table by name; None for a table that the folder doesn't hold."""
+    names = set(tf.monitored_names())
+    return lambda name: tf.read(name) if name in names else None
+
+
+def expression_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every active expression rule; all rules of a table share one read of it."""
+    tf = _folder(spark, folder)
+    return expressions.expression_rules(spark, tf.read("expression_rule"), _monitored(tf))
+
+
+def staged_order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the staged orders into clean and quarantined rows; return the orders held back and why.
+
+    Both kinds are written in one pass, to the folders ``quarantined=false`` and ``quarantined=true``.
+    """
+    tf = _folder(spark, folder)
+    rules = tf.read("expression_rule")
+    outcomes = expressions.expression_rules(spark, rules, _monitored(tf), only_table="stg_orders")
+    staged = tf.read("stg_orders")
+    judged = expressions.with_broken_rules(staged, expressions.row_conditions(rules, outcomes, "stg_orders", staged))
+    out = new_work_folder(spark, "staged-orders")
+    judged.write.partitionBy("quarantined").parquet(out)
+    return expressions.quarantine_summary(spark.read.schema(judged.schema).parquet(out), "order_id")
+
+
+# -- catalog and history upkeep -------------------------------------------------
+
+
+def rule_failure_reasons(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
+    """Why each active rule that failed could not be graded, with the tables its SQL misses."""
+    _, _, active, evaluated = _evaluate(spark, folder, as_of)
+    return failure_reasons(spark, cut_lineage(evaluated), active)
+
+
+def catalog_coverage(spark: SparkSession, folder: str, tables: Iterable[str] = WATCHED_TABLES) -> DataFrame:
+    """Columns watched by active rules against the columns that the given tables have."""
+    tf = _folder(spark, folder)
+    present = {name: tf.read(name).columns for name in tables if name in tf.names}
+    return cat.catalog_coverage(cat.normalize_rules(tf.read("rule_definition")), present)
+
+
+def dimension_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and quality dimension: how its active rules fared in the table's newest run."""
+    tf = _folder(spark, folder)
+    rules = cat.normalize_rules(tf.read("rule_definition"))
+    return history.dimension_scorecard(rules, tf.read("rule_results"), tf.read("execution_status"))
+
+
+def threshold_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule, thresholds that only its rare results would reach, and the alerts they would give."""
+    return history.threshold_proposal(_folder(spark, folder).read("rule_results"))
+
+
+def history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all four stored outputs anew with right flags and grades; return what changed per day."""
+    tf = _folder(spark, folder)
+    outputs = {name: tf.read(name) for name in snapshot.GRADES_OF}
+    rules = cat.normalize_rules(tf.read("rule_definition"))
+    return snapshot.repair_history(outputs, rules, new_work_folder(spark, "repaired"))

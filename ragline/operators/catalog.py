@@ -161,3 +161,26 @@ def write_ingested(ingested: DataFrame, valid_path: str, quarantine_path: str) -
 
 def trimmed_rule_id(c: str = "rule_id") -> Column:
     return trim_ws(c)
+
+
+def catalog_coverage(rules: DataFrame, present: dict[str, list[str]]) -> DataFrame:
+    """Columns that active rules watch beside those that the monitored tables have.
+
+    ``present`` gives each table's columns; no rows are read. ``state`` is watched, unwatched,
+    missing_column or, where the whole table is absent, missing_table.
+    """
+    spark = rules.sparkSession
+    columns = spark.createDataFrame([(t, c) for t, names in present.items() for c in names], "data_table string, data_column string")
+    watched = is_active() & F.col("data_column").isNotNull()
+    both = rules.filter(watched).select("data_table", "data_column", "rule_id", F.lit(False).alias("present")).unionByName(
+        columns.select("*", F.lit(None).cast("string").alias("rule_id"), F.lit(True).alias("present")))
+    there = F.coalesce(F.col("data_table").isin(list(present)), F.lit(False))
+    state = (
+        F.when(F.col("present") & (F.col("active_rules") > 0), F.lit("watched"))
+        .when(F.col("present"), F.lit("unwatched"))
+        .when(there, F.lit("missing_column"))
+        .otherwise(F.lit("missing_table"))
+    )
+    return both.groupBy("data_table", "data_column").agg(
+        F.count_distinct("rule_id").alias("active_rules"), F.max("present").alias("present")
+    ).select("data_table", "data_column", "active_rules", state.alias("state"))

@@ -139,7 +139,9 @@ def grade_rules(rules: DataFrame, metrics: DataFrame, baseline: DataFrame | None
         "error_code",
         F.least("n_started", "d_started").alias("started"),
         F.greatest("n_ended", "d_ended").alias("ended"),
-        F.when(F.col("n_err").isNotNull(), F.col("n_text")).when(uses_d, F.col("d_text")).alias("error_text"),
+        F.nullif(F.concat_ws("; ", F.array_distinct(F.array("n_text", F.when(uses_d, F.col("d_text"))))), F.lit("")).alias(
+            "error_text"
+        ),
     )
     return graded.withColumn(
         "result_rag", F.when(ok, grade("rule_result", "amber", "red"))

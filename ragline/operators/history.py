@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ragline.functions import severity, trim_ws, utc_date
-from ragline.operators.catalog import unique_rules
+from ragline.functions import r2, severity, trim_ws, utc_date
+from ragline.operators.catalog import is_active, unique_rules
 from ragline.operators.health import latest_results
-from ragline.operators.snapshot import HEALTH_KEYS
+from ragline.operators.snapshot import HEALTH_KEYS, attach_tables
 
 # Stored history rows of one rule, oldest first.
 HISTORY_ORDER = ("snapshot_date", "run_seq", "execution_start", "execution_id")
@@ -259,3 +259,76 @@ def red_streaks(results: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def dimension_scorecard(rules: DataFrame, results: DataFrame, status: DataFrame) -> DataFrame:
+    """Per table and quality dimension: active rules by their outcome in the table's newest run.
+
+    A rule is red, amber or green by its worst result in that run, failed if it was only attempted,
+    and not_run if it wasn't. Rules whose id is on several catalog rows have no table and aren't counted.
+    """
+    table = ["data_schema", "data_table"]
+    newest = attach_tables(status, rules).groupBy(*table).agg(F.max("run_seq").alias("run_seq"))
+    active = unique_rules(rules).filter(is_active()).select("rule_id", *table, "dq_dimension")
+    same_table = [F.col(f"r.{c}").eqNullSafe(F.col(f"n.{c}")) for c in table]
+    due = active.alias("r").join(newest.alias("n"), same_table, "left").select("r.*", "n.run_seq")
+
+    attempts = status.select("rule_id", "run_seq", F.lit(0).alias("worst"))
+    graded = results.select("rule_id", "run_seq", F.coalesce(severity("result_rag"), F.lit(1)).alias("worst"))
+    outcomes = (
+        attempts.unionByName(graded).withColumn("rule_id", trim_ws("rule_id"))
+        .join(due.select("rule_id", "run_seq"), ["rule_id", "run_seq"], "left_semi")
+        .groupBy("rule_id").agg(F.max("worst").alias("worst"))
+    )
+    worst = F.col("worst")
+    return (
+        due.join(outcomes, "rule_id", "left")
+        .groupBy(*table, "dq_dimension")
+        .agg(
+            F.count(F.lit(1)).alias("rules"),
+            F.count_if(worst == 1).alias("green"),
+            F.count_if(worst == 2).alias("amber"),
+            F.count_if(worst == 3).alias("red"),
+            F.count_if(worst == 0).alias("failed"),
+            F.count_if(worst.isNull()).alias("not_run"),
+        )
+        .withColumn("green_pct", r2(F.lit(100.0) * F.col("green") / F.col("rules")))
+    )
+
+
+def threshold_proposal(results: DataFrame, amber_one_in: int = 20, red_one_in: int = 100) -> DataFrame:
+    """Per rule, the smallest integer thresholds that at most one in 20 (amber) and one in 100 (red) of its results reach.
+
+    Thresholds are integers, so a result counts by its floor. Floors are counted first in blocks of
+    4096 and then one by one inside the block that holds the threshold: no window ever holds
+    more than a rule's blocks or one block, however many results a rule has.
+    """
+    value = F.col("rule_result")
+    finite = results.filter(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))).distinct()
+    floors = finite.groupBy(trim_ws("rule_id").alias("rule_id"), F.floor("rule_result").alias("floor")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(value >= F.least("amber_threshold", "red_threshold")).alias("now"),
+    ).withColumn("block", F.floor(F.col("floor") / 4096))
+    totals = floors.groupBy("rule_id").agg(F.sum("n").alias("results"), F.sum("now").alias("alerts_now"))
+
+    blocks = floors.groupBy("rule_id", "block").agg(F.sum("n").alias("n"))
+    higher_blocks = Window.partitionBy("rule_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    higher_floors = Window.partitionBy("rule_id", "block").orderBy(F.desc("floor")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def holding(rows: DataFrame, above, one_in: int) -> DataFrame:
+        """The rows at which the results counted from the top first exceed the allowed number."""
+        allowed = F.floor(F.col("results") / one_in)
+        return rows.withColumn("above", above).filter((F.col("above") <= allowed) & (F.col("above") + F.col("n") > allowed))
+
+    def proposal(one_in: int, threshold: str, alerts: str) -> DataFrame:
+        block = holding(blocks.join(totals, "rule_id"), F.coalesce(F.sum("n").over(higher_blocks), F.lit(0)), one_in)
+        inside = floors.select("rule_id", "block", "floor", "n").join(
+            block.select("rule_id", "block", "results", F.col("above").alias("before")), ["rule_id", "block"])
+        found = holding(inside, F.col("before") + F.coalesce(F.sum("n").over(higher_floors), F.lit(0)), one_in)
+        return found.select("rule_id", (F.col("floor") + 1).alias(threshold), F.col("above").alias(alerts))
+
+    return (
+        totals.join(proposal(amber_one_in, "proposed_amber", "alerts_proposed"), "rule_id")
+        .join(proposal(red_one_in, "proposed_red", "_red_alerts"), "rule_id")
+        .select("rule_id", "results", "proposed_amber", "proposed_red", "alerts_now", "alerts_proposed")
+    )

@@ -11,6 +11,7 @@ one bad rule never changes another rule's value.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -93,7 +94,7 @@ def error_text(error: Exception) -> str:
     return (text or type(error).__name__).strip().splitlines()[0]
 
 
-def _is_query_error(spark: SparkSession, error: Exception) -> bool:
+def is_query_error(spark: SparkSession, error: Exception) -> bool:
     """False for a cancelled job or a stopped session: those say nothing about a rule."""
     java = spark.sparkContext._jsc
     return java is not None and not java.sc().isStopped() and "cancelled" not in str(error).lower()
@@ -105,7 +106,7 @@ def _run_isolating(frames: list[tuple[str, DataFrame]], out: dict, failed: dict[
     try:
         out.update(_run_batch(frames))
     except (PySparkException, Py4JJavaError) as error:
-        if not _is_query_error(frames[0][1].sparkSession, error):
+        if not is_query_error(frames[0][1].sparkSession, error):
             raise
         # A failure while running is pinned on one text by splitting the batch.
         if len(frames) == 1:
@@ -132,7 +133,7 @@ def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], batch_size
         try:
             return key, _as_query(spark, key, text)
         except (PySparkException, Py4JJavaError) as error:
-            if not _is_query_error(spark, error):
+            if not is_query_error(spark, error):
                 raise
             return key, error_text(error)
 
@@ -170,6 +171,18 @@ def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], batch_size
     return results
 
 
+def missing_tables(spark: SparkSession, text: str | None) -> list[str]:
+    """Tables that a query reads but the session doesn't know, as written; none if it isn't one readable query."""
+    try:
+        plan = spark.sql(f"EXPLAIN EXTENDED SELECT * FROM (\n{clean_sql(text) or ''}\n) AS rule_query").first()[0]
+    except PySparkException:
+        return []
+    # In the analysed plan, names that a WITH clause defines are already replaced.
+    analysed = plan.partition("== Analyzed Logical Plan ==")[2]
+    names = {tuple(found.split(", ")) for found in re.findall(r"'UnresolvedRelation \[(.+?)\]", analysed)}
+    return sorted(".".join(n) for n in names if not spark.catalog.tableExists(".".join(f"`{part}`" for part in n)))
+
+
 METRIC_VALUES_SCHEMA = (
     "sql_text string, value double, metric_error string, started timestamp, ended timestamp, error_text string"
 )

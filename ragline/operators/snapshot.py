@@ -11,12 +11,14 @@ of history does not end up in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ragline.functions import trim_ws
+from ragline.functions import grade, trim_ws, worst_of
 from ragline.operators.catalog import unique_rules
+from ragline.session import run_concurrently
 
 RULE_TABLE_FIELDS = ("data_source", "data_schema", "data_table", "data_column", "catalog_id", "cde_flag")
 
@@ -117,9 +119,74 @@ def latest_flag_audit(
     )
 
 
-def rewrite_latest_flags(
-    rows: DataFrame, status: DataFrame, rules: DataFrame, path: str, flag: str = "is_latest_snapshot_flag"
-) -> None:
+def with_right_flags(rows: DataFrame, status: DataFrame, rules: DataFrame) -> DataFrame:
+    """Result or status rows as stored, but for their latest flag, which is derived."""
+    flagged = rule_rows_flagged(rows.withColumn("_stored_id", F.col("rule_id")), rules, status)
+    right = {"is_latest_snapshot_flag": F.col("is_latest"), "rule_id": F.col("_stored_id")}
+    return flagged.withColumns(right).select(*rows.columns)
+
+
+def rewrite_latest_flags(rows: DataFrame, status: DataFrame, rules: DataFrame, path: str) -> None:
     """Write the whole history of result or status rows anew, partitioned by day, with right latest flags."""
-    fixed = rule_rows_flagged(rows, rules, status).withColumn(flag, F.col("is_latest")).select(*rows.columns)
-    fixed.write.partitionBy("snapshot_date").parquet(path)
+    with_right_flags(rows, status, rules).write.partitionBy("snapshot_date").parquet(path)
+
+
+def _grade_of_counts(red: str, amber: str) -> Column:
+    return F.when(F.col(red) > 0, F.lit("Red")).when(F.col(amber) > 0, F.lit("Amber")).otherwise(F.lit("Green"))
+
+
+def _regraded(name: str, rows: DataFrame) -> DataFrame:
+    """Rows of one stored output with every grade derived from the values beside it."""
+    if name == "rule_results":
+        return rows.withColumn("result_rag", grade("rule_result", "amber_threshold", "red_threshold"))
+    if name == "element_health":
+        return rows.withColumn("data_element_rag", _grade_of_counts("red_rules", "amber_rules"))
+    if name == "table_health":
+        counted = F.col("tl_green_rules").isNotNull() & F.col("tl_amber_rules").isNotNull() & F.col("tl_red_rules").isNotNull()
+        load = F.when(counted, _grade_of_counts("tl_red_rules", "tl_amber_rules")).otherwise(F.col("table_load_health"))
+        overall = F.when(F.col("table_load_health").isNull(), F.col("data_element_table_health")).otherwise(
+            worst_of("data_element_table_health", "table_load_health"))
+        return rows.withColumn("table_load_health", load).withColumn("overall_table_health", overall)
+    return rows
+
+
+GRADES_OF = {
+    "rule_results": ["result_rag"],
+    "execution_status": [],
+    "element_health": ["data_element_rag"],
+    "table_health": ["table_load_health", "overall_table_health"],
+}
+
+
+def repair_history(outputs: dict[str, DataFrame], rules: DataFrame, folder: str) -> DataFrame:
+    """Write the stored outputs anew, whole, with right latest flags and grades and no repeated rows.
+
+    Each goes to its own folder in ``folder``, partitioned by day. Returns, per output and day, the
+    rows read and written and how many of those read had a wrong flag or grade. Repairing a
+    repaired history changes nothing.
+    """
+
+    def repair(name: str, rows: DataFrame) -> DataFrame:
+        flag = "is_latest_snapshot_flag" if "is_latest_snapshot_flag" in rows.columns else "is_latest_snapshot"
+        stored = rows.withColumn("_was", F.struct(flag, *GRADES_OF[name]))
+        if flag == "is_latest_snapshot_flag":
+            flagged = with_right_flags(stored, outputs["execution_status"], rules)
+        else:
+            flagged = flag_latest(stored, HEALTH_KEYS).withColumn(flag, F.col("is_latest")).drop("is_latest")
+        right = _regraded(name, flagged)
+        path = f"{folder}/{name}"
+        right.select(*rows.columns).distinct().write.partitionBy("snapshot_date").parquet(path)
+
+        same_grades = F.lit(True)
+        for column in GRADES_OF[name]:
+            same_grades &= F.col(column).eqNullSafe(F.col(f"_was.{column}"))
+        read = right.select("snapshot_date", F.lit(1).alias("read"), F.lit(0).alias("written"),
+                            (~F.col(flag).eqNullSafe(F.col(f"_was.{flag}"))).alias("flag"), (~same_grades).alias("grades"))
+        written = rows.sparkSession.read.schema(rows.schema).parquet(path).select(
+            "snapshot_date", F.lit(0), F.lit(1), F.lit(False), F.lit(False))
+        return read.union(written).groupBy(F.lit(name).alias("output_table"), "snapshot_date").agg(
+            F.sum("read").alias("rows_read"), F.sum("written").alias("rows_written"),
+            F.count_if("flag").alias("flags_changed"), F.count_if("grades").alias("grades_changed"))
+
+    reports = run_concurrently(*[lambda n=n, r=r: repair(n, r) for n, r in outputs.items()])
+    return reduce(DataFrame.union, reports)

@@ -67,6 +67,13 @@ RULE_DEFINITION = _struct(
     " cde_id string, numerator_sql string, denominator_sql string, process_days int"
 )
 
+# Rules given as aggregate expressions on their table instead of whole queries.
+EXPRESSION_RULE = _struct(
+    "rule_id string, status string, data_schema string, data_table string, data_column string,"
+    " dq_dimension string, threshold_type string, amber_threshold string, red_threshold string,"
+    " numerator_expr string, denominator_expr string"
+)
+
 RULE_RESULTS = _struct(
     "rule_id string, rule_level string, execution_id string, snapshot_date date, cde_flag string,"
     " is_latest_snapshot_flag string, execution_start timestamp, execution_end timestamp,"
@@ -124,6 +131,7 @@ METRIC = _struct("rule_id string, role string, value double, error_code string")
 
 CONTROL_SCHEMAS = {
     "rule_definition": RULE_DEFINITION,
+    "expression_rule": EXPRESSION_RULE,
     "rule_results": RULE_RESULTS,
     "execution_status": EXECUTION_STATUS,
     "element_health": ELEMENT_HEALTH,
