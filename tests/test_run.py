@@ -131,3 +131,14 @@ def test_empty_batch_writes_nothing(spark):
     empty = spark.createDataFrame([], "snapshot_date date, run_seq bigint, data_source string")
     assert store.write_output("table_health", empty) is False
     assert store.stored("table_health").count() == 0
+
+
+def test_a_resumed_attempt_replaces_all_that_the_stopped_one_wrote(spark):
+    store = RunStore(spark, tempfile.mkdtemp(prefix="ragline-store-"))
+    rows = spark.createDataFrame([("2024-01-02", 5), ("2024-01-03", 6)], "day string, run_seq bigint")
+    rows = rows.select(F.to_date("day").alias("snapshot_date"), "run_seq", F.lit("made up").alias("data_source"))
+    store.write_output("table_health", rows, batch_seq=5)
+    store.write_output("table_health", rows.filter("run_seq = 6"), batch_seq=5)
+    assert [r["run_seq"] for r in store.stored("table_health").collect()] == [6]
+    store.write_output("table_health", rows.limit(0), batch_seq=5)
+    assert store.stored("table_health").count() == 0
