@@ -753,3 +753,14 @@ def history_repair(spark: SparkSession, folder: str) -> DataFrame:
     outputs = {name: tf.read(name) for name in snapshot.GRADES_OF}
     rules = cat.normalize_rules(tf.read("rule_definition"))
     return snapshot.repair_history(outputs, rules, new_work_folder(spark, "repaired"))
+
+
+def load_day_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the staged orders and grade each load day by the expression rules on them."""
+    from ragline.streaming import loads
+
+    tf = _folder(spark, folder)
+    work = new_work_folder(spark, "load-days")
+    kept = loads.keep_by_load_day(spark, tf.path("stg_orders"), tf.read("stg_orders").schema, "loaded_at",
+                                  f"{work}/rows", f"{work}/checkpoint")
+    return loads.load_day_checks(kept, tf.read("expression_rule"), "stg_orders")

@@ -21,6 +21,8 @@ keeps NULL results and grade.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,16 +74,19 @@ def error_message(code_col):
     return F.when(code_col.isNotNull(), F.coalesce(expr, F.concat(code_col, F.lit(": rule failed"))))
 
 
-def grade_rules(rules: DataFrame, metrics: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+def grade_rules(
+    rules: DataFrame, metrics: DataFrame, baseline: DataFrame | None = None, keys: Sequence[str] = ("rule_id",)
+) -> DataFrame:
     """Grade valid rules from their metrics (and, for Variance rules, their baseline).
 
     ``rules`` carry ``rule_id``, ``rule_behavior``, ``threshold_type``, ``amber``
     and ``red``; ``metrics`` is the narrow metric table; ``baseline`` has
-    ``rule_id``, ``in_warmup`` and ``baseline`` for Variance rules.
+    ``rule_id``, ``in_warmup`` and ``baseline`` for Variance rules. ``keys`` name
+    one outcome, where a rule has several (such as one per day).
     Output: the outcome columns plus ``started`` and ``ended`` of the metric batch.
     """
     num = metrics.filter(F.col("role") == "numerator").select(
-        "rule_id",
+        *keys,
         F.col("value").alias("n"),
         F.col("error_code").alias("n_err"),
         F.col("started").alias("n_started"),
@@ -89,14 +94,14 @@ def grade_rules(rules: DataFrame, metrics: DataFrame, baseline: DataFrame | None
         F.col("error_text").alias("n_text"),
     )
     den = metrics.filter(F.col("role") == "denominator").select(
-        "rule_id",
+        *keys,
         F.col("value").alias("d"),
         F.col("error_code").alias("d_err"),
         F.col("started").alias("d_started"),
         F.col("ended").alias("d_ended"),
         F.col("error_text").alias("d_text"),
     )
-    joined = rules.withColumn("_check", check_kind()).join(num, "rule_id", "left").join(den, "rule_id", "left")
+    joined = rules.withColumn("_check", check_kind()).join(num, list(keys), "left").join(den, list(keys), "left")
     if baseline is None:
         joined = joined.withColumns({"in_warmup": F.lit(None).cast("boolean"), "b": F.lit(None).cast("double")})
     else:
@@ -130,7 +135,7 @@ def grade_rules(rules: DataFrame, metrics: DataFrame, baseline: DataFrame | None
     )
     ok = F.col("error_code").isNull()
     graded = joined.withColumn("error_code", error).select(
-        "rule_id",
+        *keys,
         F.when(ok, n).alias("numerator_result"),
         F.when(ok, denominator).alias("denominator_result"),
         F.when(ok, result).alias("rule_result"),
