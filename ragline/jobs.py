@@ -167,8 +167,7 @@ def latest_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
 def append_run_output(spark: SparkSession, folder: str, as_of: str = SUMMARY_DAY) -> DataFrame:
     """Append the day's result and status rows to stored history and read the history back.
 
-    Rows dated ``as_of`` form the batch and earlier rows the history; the
-    batch is written twice to show that a repeated append adds nothing.
+    Rows dated ``as_of`` form the batch and all others the history.
     """
     tf = _folder(spark, folder)
     day = F.col("snapshot_date") == F.lit(as_of).cast("date")
@@ -179,9 +178,8 @@ def append_run_output(spark: SparkSession, folder: str, as_of: str = SUMMARY_DAY
         base={"rule_results": results.filter(~day), "execution_status": status.filter(~day)},
     )
     batch_r, batch_s = results.filter(day), status.filter(day)
-    for _ in range(2):
-        store.write_output("rule_results", batch_r)
-        store.write_output("execution_status", batch_s)
+    store.write_output("rule_results", batch_r)
+    store.write_output("execution_status", batch_s)
     batch_runs = batch_s.select("run_seq").unionByName(batch_r.select("run_seq")).distinct()
     store.commit(batch_runs.select("run_seq", F.lit(as_of).cast("date").alias("snapshot_date"),
                                    *[F.lit(None).cast("string").alias(c) for c in ("data_source", "data_schema", "data_table")]))

@@ -142,3 +142,11 @@ def test_a_resumed_attempt_replaces_all_that_the_stopped_one_wrote(spark):
     assert [r["run_seq"] for r in store.stored("table_health").collect()] == [6]
     store.write_output("table_health", rows.limit(0), batch_seq=5)
     assert store.stored("table_health").count() == 0
+
+
+def test_a_repeated_append_adds_nothing(spark):
+    store = RunStore(spark, tempfile.mkdtemp(prefix="ragline-store-"))
+    rows = spark.range(5, 8).select(F.lit("2024-01-02").cast("date").alias("snapshot_date"), F.col("id").alias("run_seq"))
+    for _ in range(2):
+        store.write_output("table_health", rows)
+    assert sorted(r["run_seq"] for r in store.stored("table_health").collect()) == [5, 6, 7]
