@@ -64,3 +64,13 @@ def test_base_score_is_exact_and_repeats_score_higher(spark):
         assert got[i]["score"] < 0
     assert score_texts(docs.limit(0), docs).count() == 0
     assert score_texts(docs, docs.limit(0)).where("n_known = 0 AND train_tokens = 0").count() == len(texts)
+
+
+def test_one_copy_in_training_is_recognised(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"word{n}" for n in rng.integers(0, 2000, 60)) for _ in range(400)]
+    mixed = [" ".join(rng.permutation(t.split())) for t in texts[:20]]  # made up: the same words in an order not seen before
+    docs = spark.createDataFrame([*((str(i), t) for i, t in enumerate(texts[:20] + mixed)), (None, texts[0])], "doc_id string, text string")
+    got = {r["id"]: r["score"] for r in score_texts(docs, spark.createDataFrame([(t, None) for t in texts], "text string, doc_id string")).collect()}
+    assert len(got) == 41 and got[None] == got["0"]
+    assert all(got[str(i)] > got[str(i + 20)] + 30 for i in range(20))
