@@ -8,6 +8,8 @@ so a lost executor never costs more than one of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,17 @@ from ragline.llm.toxicity import TOXIC_FROM, ToxicityModel
 from ragline.session import cut_lineage
 
 
-def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among the ids of ``kept``; a null id equals a null id."""
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
+def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep one row of each group: the one with the smallest doc_id, or one without an id if none has any.
+
+    Rows are told apart by a number of their own (``row``), since ids may repeat or be missing. ``groups`` takes
+    the numbered rows and returns each number (``id``) with its ``group``.
+    """
+    rows = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()))
+    named = groups(rows).join(rows.select(F.col("row").alias("id"), "doc_id"), "id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("id").alias("row")))
+    kept = named.groupBy("group").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,12 +47,12 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each exact text."""
-    return _keep(docs, exact_duplicates(docs).where("kept").select("id"))
+    return _one_of_each(docs, lambda rows: exact_duplicates(rows, "row").select("id", F.col("keep_id").alias("group")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _keep(docs, near_duplicates(docs).where("id <=> component_id").select("id"))
+    return _one_of_each(docs, lambda rows: near_duplicates(rows, "row").select("id", F.col("component_id").alias("group")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 import xxhash
 
+from corpus_pipeline import first_copies, one_of_each_group
 from ragline.llm import embedding_dedup
 from ragline.llm.components import components, connect
 from ragline.llm.exact_dedup import exact_duplicates
@@ -27,6 +28,16 @@ def test_exact_groups_keep_either_end(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_though_ids_repeat_or_are_missing(spark):
+    texts = {c: " ".join(f"{c}{n}" for n in range(40)) for c in "abcd"}
+    rows = [(7, "a"), (7, "a"), (3, "b"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (7, "d")]
+    docs = spark.createDataFrame([(i, texts[c]) for i, c in rows], "doc_id long, text string")
+    for stage in (first_copies, one_of_each_group):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(((r["text"][0], r["doc_id"]) for r in kept.collect()), key=str) == [("a", 7), ("b", 2), ("c", None), ("d", 7)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 7), (101, 100)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
