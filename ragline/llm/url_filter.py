@@ -41,6 +41,10 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def last_label(host: Column) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
 def lexical_features(urls: DataFrame) -> DataFrame:
     """Add the features that a URL's own characters give, and its last host label as ``suffix``."""
     url = F.coalesce("url", F.lit(""))
@@ -59,7 +63,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             "digit_ratio": share("[^0-9]"),
             "entropy": F.coalesce(entropy, F.lit(0.0)),
             "parameters": F.length(F.regexp_replace(F.regexp_extract(url, r"\?([^#]*)", 1), "[^=]", "")).cast("double"),
-            "suffix": F.substring_index("host", ".", -1),
+            "suffix": last_label(F.col("host")),
         }
     )
 
@@ -75,8 +79,9 @@ def judge(urls: DataFrame, labelled: DataFrame, train_rows: int = TRAIN_ROWS) ->
         return urls.withColumn("blocked", F.lit(float(next(iter(counts), 0))))
     drawn = F.pmod(F.xxhash64("url"), F.lit(1_000_003)) < 1_000_003 * train_rows / sum(counts.values())
     sample = cut_lineage(lexical_features(labelled.where(drawn)).select("url", "suffix", *FEATURES[:-1], F.col("label").cast("double").alias("label")))
-    # Blocked share of each suffix, drawn towards one half where few URLs have it.
-    suffixes = sample.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"))
+    # Blocked share of each suffix among all labelled URLs, as a sample misses rare ones; drawn towards one half where few URLs have it.
+    share = (F.sum("label") + 1) / (F.count(F.lit(1)) + 2)
+    suffixes = cut_lineage(labelled.groupBy(last_label(F.col("host")).alias("suffix")).agg(share.alias("suffix_blocked")))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     ready = lambda rows: assembler.transform(rows.join(suffixes, "suffix", "left").fillna(0.5, ["suffix_blocked"]))
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=7)

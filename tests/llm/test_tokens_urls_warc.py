@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from ragline.llm import warc
 from ragline.llm.bpe import Codec, read_ranks
 from ragline.llm.packing import SPLIT, pack, packed_sequences
-from ragline.llm.url_filter import filter_urls
+from ragline.llm.url_filter import filter_urls, judge
 
 TEXTS = ["", None, "Hello  world's\n\n\tend ", "aaaaaaaa" * 400, "日本語 ½ ²x\x85\x1c", "é!?.." * 50, "<|endoftext|> x", "word " * 5000]
 
@@ -65,6 +65,15 @@ def test_longest_rule_wins_and_the_rest_is_judged(spark):
     assert filter_urls(pages.limit(0)).count() == 0
 
 
+def test_suffixes_too_rare_for_the_sample_keep_their_labels(spark):
+    uses = {"abcd": (4000, 0), "abdc": (4000, 1), "acbd": (8, 0), "acdb": (8, 1)}  # same letters, so that nothing else tells them apart
+    rows = [(f"http://h{i:04}.{s}/", f"h{i:04}.{s}", "/", label) for s, (n, label) in uses.items() for i in range(n)]
+    labelled = spark.createDataFrame(rows, "url string, host string, path string, label int")
+    new = spark.createDataFrame([(f"http://h9999.{s}/", f"h9999.{s}", "/") for s in uses], "url string, host string, path string")
+    got = {r["host"].split(".")[1]: r["blocked"] for r in judge(new, labelled, train_rows=200).collect()}
+    assert got == {s: label for s, (_, label) in uses.items()}
+
+
 def test_derived_records_link_to_their_response():
     page = b"<html><head><title>t</title></head><body><p>One &amp; two</p><script>x()</script>three</body></html>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Own: 1\r\n\r\n" + page
