@@ -14,7 +14,8 @@ last day with complete history.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from ragline.functions import grade
 from ragline.operators import catalog as cat
 from ragline.operators import (
-    checks, expressions, health, history, invariants, orders, recon, snapshot, summary, variance,
+    checks, expressions, health, history, invariants, orders, recon, shift, snapshot, summary, variance,
 )
-from ragline.operators.metrics import scalar_sql_metric
+from ragline.operators.metrics import evaluate_metrics, rule_metric_requests, scalar_sql_metric
 from ragline.operators.outputs import build_result_rows, build_status_rows, failure_reasons
+from ragline.plans import backfill
 from ragline.plans import run as runs
 from ragline.session import cut_lineage, new_work_folder
 from ragline.sources.store import RunStore
@@ -35,6 +37,7 @@ RUN_DAY = "2024-03-31"
 SUMMARY_DAY = "2024-03-30"
 RECON_DAY = "2024-03-23"
 RERUN_TABLES = (("staging", "stg_orders"), ("sales", "dw_orders"))
+ORDER_SEGMENTS = ("order_status", "currency", "country_code", "channel")
 WATCHED_TABLES = ("stg_orders", "dw_orders", "orders", "lineitem", "customer", "part", "supplier", "nation", "events")
 
 
@@ -124,7 +127,7 @@ def mark_tables_processed(
     else:
         marked = cat.tables_frame(spark, tables)
     store = RunStore(spark, new_work_folder(spark, "processed"))
-    store.record_processed(marked, as_of)
+    store.record_processed(marked.withColumn("processed_date", F.lit(as_of).cast("date")))
     return runs.processed_state(state, store.processed_tables(as_of))
 
 
@@ -217,8 +220,7 @@ def append_health(spark: SparkSession, folder: str) -> DataFrame:
 def scalar_sql_metric_job(spark: SparkSession, folder: str) -> DataFrame:
     """Numerator and denominator metrics of every valid active rule."""
     tf = _folder(spark, folder)
-    tf.register_monitored()
-    return scalar_sql_metric(spark, _runnable(tf))
+    return scalar_sql_metric(tf.rule_session(), _runnable(tf))
 
 
 def rag_grade(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,23 +232,54 @@ def rag_grade(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rule_time_limit(spark: SparkSession, folder: str, limit: float = 60.0, as_of: str = RUN_DAY,
+                    catalog: DataFrame | None = None) -> DataFrame:
+    """Evaluate all active rules, each query for at most ``limit`` seconds; return outcomes with each rule's own time.
+
+    Results and attempts are stored with these times. ``catalog`` replaces the folder's own rules.
+    """
+    tf = _folder(spark, folder)
+    active = cat.active_rules(cat.validate_rules(cat.normalize_rules(tf.catalog() if catalog is None else catalog)))
+    evaluated = cut_lineage(checks.evaluate_rules(tf.rule_session(), active, tf.read("rule_results"), as_of, limit))
+    store, run_seq = RunStore(spark, new_work_folder(spark, "timed")), _next_run_seq(tf)
+    store.write_output("rule_results", build_result_rows(evaluated, cat.first_rule_rows(active), as_of, run_seq))
+    store.write_output("execution_status", build_status_rows(evaluated, as_of, run_seq))
+    run = spark.createDataFrame([(run_seq, as_of)], "run_seq bigint, day string")
+    store.commit(run.select("run_seq", F.col("day").cast("date").alias("snapshot_date")))
+    return evaluated.select("rule_id", "rule_result", "result_rag", "error_code", F.col("seconds").alias("duration_seconds"))
+
+
+def schema_qualified_rules(spark: SparkSession, folder: str, table: str, schemas: Mapping[str, str]) -> DataFrame:
+    """Metrics of the rules on ``table``, measured once for each schema that has a table of this name.
+
+    ``schemas`` gives the Parquet path of the table in each schema. Rule SQL that names it without a schema is read
+    as if it named each of them in turn; all other tables keep their names.
+    """
+    tf = _folder(spark, folder)
+    sql = tf.rule_session({schema: {table: path} for schema, path in schemas.items()})
+    rules = _runnable(tf).filter(F.col("data_table") == table)
+    requests = rule_metric_requests(rules)
+    each = spark.createDataFrame([(s,) for s in schemas], "data_schema string")
+    named = F.regexp_replace("sql_text", F.lit(rf"(?i)(?<![\w.`]){re.escape(table)}(?![\w`])"), F.concat("data_schema", F.lit(f".{table}")))
+    metrics = evaluate_metrics(sql, requests.crossJoin(F.broadcast(each)).withColumn("sql_text", named))
+    return metrics.select("rule_id", "role", "data_schema", "value", "error_code")
+
+
 def _evaluate(spark: SparkSession, folder: str, as_of: str = RUN_DAY):
     tf = _folder(spark, folder)
-    tf.register_monitored()
     rules = _rules(tf)
     active = cat.active_rules(rules)
-    evaluated = checks.evaluate_rules(spark, active, tf.read("rule_results"), as_of)
+    evaluated = checks.evaluate_rules(tf.rule_session(), active, tf.read("rule_results"), as_of)
     return tf, rules, active, evaluated
 
 
 def _check_kind_job(kind: str):
     def job(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
         tf = _folder(spark, folder)
-        tf.register_monitored()
         # Validation sees the whole catalog (repeated ids); only this kind's rules run.
         rules = cat.active_rules(_rules(tf))
         chosen = rules.filter(F.col("error_code").isNull() & (cat.check_kind() == kind))
-        evaluated = checks.evaluate_rules(spark, chosen, tf.read("rule_results"), as_of)
+        evaluated = checks.evaluate_rules(tf.rule_session(), chosen, tf.read("rule_results"), as_of)
         return checks.outcome(evaluated)
 
     job.__name__ = kind
@@ -616,9 +649,8 @@ def _history_store(spark: SparkSession, tf: TableFolder, label: str) -> RunStore
 def scheduled_quality_run(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
     """Run the tables pending on ``as_of`` and store all outputs; return the per-table summary."""
     tf = _folder(spark, folder)
-    tf.register_monitored()
     store = _history_store(spark, tf, "scheduled")
-    return runs.scheduled_quality_run(spark, store, _run_inputs(tf), as_of)
+    return runs.scheduled_quality_run(tf.rule_session(), store, _run_inputs(tf), as_of)
 
 
 def forced_table_rerun(
@@ -626,9 +658,8 @@ def forced_table_rerun(
 ) -> DataFrame:
     """Re-run the named tables on ``as_of``; return their status rows with derived latest flags."""
     tf = _folder(spark, folder)
-    tf.register_monitored()
     store = _history_store(spark, tf, "rerun")
-    return runs.forced_table_rerun(spark, store, _run_inputs(tf), cat.tables_frame(spark, tables), as_of)
+    return runs.forced_table_rerun(tf.rule_session(), store, _run_inputs(tf), cat.tables_frame(spark, tables), as_of)
 
 
 def resume_after_stop(spark: SparkSession, folder: str, store_root: str, as_of: str = RUN_DAY) -> DataFrame:
@@ -638,14 +669,13 @@ def resume_after_stop(spark: SparkSession, folder: str, store_root: str, as_of:
     repeated under their own run_seqs and only then marked processed.
     """
     tf = _folder(spark, folder)
-    tf.register_monitored()
     store = RunStore(
         spark,
         store_root,
         base={name: tf.read(name) for name in ("rule_results", "execution_status", "element_health", "table_health")},
     )
     inputs = _run_inputs(tf)
-    resumed = runs.resume_unfinished(spark, store, inputs, as_of)
+    resumed = runs.resume_unfinished(tf.rule_session(), store, inputs, as_of)
     day = F.col("snapshot_date") == F.lit(as_of).cast("date")
     tables = store.log("run_ledger").filter(day).select("data_schema", "data_table")
     if resumed is not None:
@@ -670,9 +700,8 @@ def refresh_triggered_run(spark: SparkSession, folder: str) -> DataFrame:
     from ragline.streaming.refresh import refresh_triggered_run as triggered
 
     tf = _folder(spark, folder)
-    tf.register_monitored()
     store = _history_store(spark, tf, "refresh-run")
-    return triggered(spark, store, _run_inputs(tf), tf.path("refresh_metadata"), f"{store.root}/checkpoint")
+    return triggered(tf.rule_session(), store, _run_inputs(tf), tf.path("refresh_metadata"), f"{store.root}/checkpoint")
 
 
 def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -722,8 +751,8 @@ def staged_order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_failure_reasons(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
     """Why each active rule that failed could not be graded, with the tables its SQL misses."""
-    _, _, active, evaluated = _evaluate(spark, folder, as_of)
-    return failure_reasons(spark, cut_lineage(evaluated), active)
+    tf, _, active, evaluated = _evaluate(spark, folder, as_of)
+    return failure_reasons(tf.rule_session(), cut_lineage(evaluated), active)
 
 
 def catalog_coverage(spark: SparkSession, folder: str, tables: Iterable[str] = WATCHED_TABLES) -> DataFrame:
@@ -762,3 +791,50 @@ def load_day_checks(spark: SparkSession, folder: str) -> DataFrame:
     kept = loads.keep_by_load_day(spark, tf.path("stg_orders"), tf.read("stg_orders").schema, "loaded_at",
                                   f"{work}/rows", f"{work}/checkpoint")
     return loads.load_day_checks(kept, tf.read("expression_rule"), "stg_orders")
+
+
+def order_copy_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that differ between staging and warehouse, with the columns in which they do."""
+    tf = _folder(spark, folder)
+    return orders.order_copy_diff(tf.read("stg_orders"), tf.read("dw_orders"))
+
+
+def health_as_seen(spark: SparkSession, folder: str, moment: str = "2024-03-15T12:00:00Z") -> DataFrame:
+    """Table health as it was known at an earlier moment, whatever ran later."""
+    tf = _folder(spark, folder)
+    rules = cat.normalize_rules(tf.read("rule_definition"))
+    return health.health_as_seen(tf.read("rule_results"), rules, F.to_timestamp(F.lit(moment))).select(
+        "data_source", "data_schema", "data_table", "run_seq", "snapshot_date", "data_element_table_health",
+        "table_load_health", "overall_table_health")
+
+
+def missed_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the load events and alert once for each table that stops loading; return all gaps."""
+    from ragline.streaming.missed import missed_refreshes as missed
+
+    work = new_work_folder(spark, "missed-loads")
+    return missed(spark, _folder(spark, folder).path("refresh_metadata"), f"{work}/out", f"{work}/checkpoint")
+
+
+def column_shift(spark: SparkSession, folder: str, days_before: int = shift.DAYS_BEFORE) -> DataFrame:
+    """How far the staged columns' values on each load day differ from those of the load days before it."""
+    staged = _folder(spark, folder).read("stg_orders")
+    texts = cut_lineage(shift.text_summary(staged, ORDER_SEGMENTS, "loaded_at"))
+    numbers = cut_lineage(shift.number_summary(staged, ["total_amount"], "loaded_at"))
+    return shift.column_shift(texts, numbers, days_before)
+
+
+def breach_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule on single staged orders: in which statuses, currencies, countries and channels its bad rows lie."""
+    tf = _folder(spark, folder)
+    rules, staged = tf.read("expression_rule"), tf.read("stg_orders")
+    outcomes = expressions.expression_rules(spark, rules, _monitored(tf), only_table="stg_orders")
+    conditions = expressions.row_conditions(rules, outcomes, "stg_orders", staged)
+    return expressions.breach_breakdown(staged, conditions, ORDER_SEGMENTS)
+
+
+def fill_missing_results(spark: SparkSession, folder: str, as_of: str = RUN_DAY) -> DataFrame:
+    """Measure Variance rules on the order tables for past days without a result, and append what was measured."""
+    tf = _folder(spark, folder)
+    rules = _variance_rules(tf).filter(F.col("data_table").isin(*backfill.LOADED))
+    return backfill.fill_missing_results(tf, _history_store(spark, tf, "filled"), rules, as_of)

@@ -57,6 +57,7 @@ ERROR_MESSAGES = {
     "THRESHOLD_TYPE_MISSING": "threshold type is missing",
     "QUERY_FAILED": "rule SQL failed to run or is not a query",
     "EMPTY_RESULT": "rule SQL returned no row",
+    "TIMEOUT": "rule SQL ran longer than its time limit",
     NULL_NUMERATOR: "numerator is NULL",
     NULL_DENOMINATOR: "denominator is NULL",
     ZERO_NUMERATOR: "numerator is zero",
@@ -83,7 +84,7 @@ def grade_rules(
     and ``red``; ``metrics`` is the narrow metric table; ``baseline`` has
     ``rule_id``, ``in_warmup`` and ``baseline`` for Variance rules. ``keys`` name
     one outcome, where a rule has several (such as one per day).
-    Output: the outcome columns plus ``started`` and ``ended`` of the metric batch.
+    Output: the outcome columns plus ``started``, ``ended`` and ``seconds`` of the rule's own queries.
     """
     num = metrics.filter(F.col("role") == "numerator").select(
         *keys,
@@ -91,6 +92,7 @@ def grade_rules(
         F.col("error_code").alias("n_err"),
         F.col("started").alias("n_started"),
         F.col("ended").alias("n_ended"),
+        F.col("seconds").alias("n_seconds"),
         F.col("error_text").alias("n_text"),
     )
     den = metrics.filter(F.col("role") == "denominator").select(
@@ -99,6 +101,7 @@ def grade_rules(
         F.col("error_code").alias("d_err"),
         F.col("started").alias("d_started"),
         F.col("ended").alias("d_ended"),
+        F.col("seconds").alias("d_seconds"),
         F.col("error_text").alias("d_text"),
     )
     joined = rules.withColumn("_check", check_kind()).join(num, list(keys), "left").join(den, list(keys), "left")
@@ -144,6 +147,7 @@ def grade_rules(
         "error_code",
         F.least("n_started", "d_started").alias("started"),
         F.greatest("n_ended", "d_ended").alias("ended"),
+        F.coalesce(F.col("n_seconds") + F.col("d_seconds"), "n_seconds", "d_seconds").alias("seconds"),
         F.nullif(F.concat_ws("; ", F.array_distinct(F.array("n_text", F.when(uses_d, F.col("d_text"))))), F.lit("")).alias(
             "error_text"
         ),
@@ -168,6 +172,7 @@ def failed_outcomes(checked_rules: DataFrame) -> DataFrame:
         "error_code",
         F.lit(None).cast("timestamp").alias("started"),
         F.lit(None).cast("timestamp").alias("ended"),
+        F.lit(None).cast("double").alias("seconds"),
         F.lit(None).cast("string").alias("error_text"),
         F.lit(None).cast("string").alias("result_rag"),
     )
@@ -178,6 +183,7 @@ def evaluate_rules(
     checked_rules: DataFrame,
     history: DataFrame,
     as_of,
+    time_limit: float | None = None,
 ) -> DataFrame:
     """Evaluate active, validated rules; one row per distinct rule id.
 
@@ -185,11 +191,11 @@ def evaluate_rules(
     to run. Rules with a validation error are reported with that code and are
     not run. Valid rules run their SQL (identical text once), Variance rules
     read ``history``, and each is graded or failed on its own.
-    Output: the outcome columns plus the rule's catalog fields used downstream
-    and the metric batch's ``started`` and ``ended``.
+    A query that runs for more than ``time_limit`` seconds fails its rules with ``TIMEOUT``.
+    Output: the outcome columns plus the rule's thresholds and the times of its own queries.
     """
     valid = checked_rules.filter(F.col("error_code").isNull()).drop("error_code")
-    metrics = evaluate_metrics(spark, rule_metric_requests(valid, "needed"))
+    metrics = evaluate_metrics(spark, rule_metric_requests(valid, "needed"), time_limit)
     variance_rules = valid.filter(is_variance())
     warm = variance_warmup(variance_rules, history, as_of)
     base = variance_baseline(variance_rules, history, as_of)

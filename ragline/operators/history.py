@@ -301,11 +301,15 @@ def threshold_proposal(results: DataFrame, amber_one_in: int = 20, red_one_in: i
 
     Thresholds are integers, so a result counts by its floor. Floors are counted first in blocks of
     4096 and then one by one inside the block that holds the threshold: no window ever holds
-    more than a rule's blocks or one block, however many results a rule has.
+    more than a rule's blocks or one block, however many results a rule has. Results beyond what a
+    threshold can be count as the nearest value that it can.
     """
     value = F.col("rule_result")
     finite = results.filter(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))).distinct()
-    floors = finite.groupBy(trim_ws("rule_id").alias("rule_id"), F.floor("rule_result").alias("floor")).agg(
+    # The largest double below 2^63, so that one more is still a BIGINT.
+    edge = F.lit(float(2**63 - 1024))
+    nearest = F.greatest(F.least(value, edge), -edge)
+    floors = finite.groupBy(trim_ws("rule_id").alias("rule_id"), F.floor(nearest).alias("floor")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(value >= F.least("amber_threshold", "red_threshold")).alias("now"),
     ).withColumn("block", F.floor(F.col("floor") / 4096))

@@ -1,22 +1,29 @@
 """Rule metrics: the first cell of each rule's SQL, as a double.
 
-Each distinct SQL text runs once per run. The texts run as Spark queries, many
-per Spark job: their one-row results are unioned in bounded batches, so the
-cluster runs the scans side by side and only one number per text reaches the
-driver. A text that fails to parse or analyse is caught on its own; a batch
-that fails while running is split in half until the failing text is alone, so
-one bad rule never changes another rule's value.
+Each distinct SQL text runs once per run, as a Spark query of its own, and many
+run at the same time. Only one number per text reaches the driver. So a text that fails or
+takes too long is stopped alone, never changes another rule's value, and every text has
+its own start and end.
+
+Rule SQL runs in the session it is given, which decides what tables it can read
+(``TableFolder.rule_session``). It may ask for the current date or time. A run for a given
+day measures as of that day, so those calls are replaced by the day before the text runs.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import threading
+import time
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +33,41 @@ from ragline.schemas import METRIC
 
 QUERY_FAILED = "QUERY_FAILED"
 EMPTY_RESULT = "EMPTY_RESULT"
-
-# How many rule queries share one Spark job.
-BATCH_SIZE = 32
+TIMEOUT = "TIMEOUT"
 
 # Driver threads used to parse and analyse rule SQL.
 PLANNING_THREADS = 8
 
-# Batches of rule queries submitted at the same time.
-RUNNING_BATCHES = 4
+# Rule queries that run at the same time.
+RUNNING_QUERIES = 16
+
+# How often a query with a time limit is looked at.
+WATCH_SECONDS = 0.2
+
+# What a metric tells about its query: first and last moment, running time, and the words of its error.
+RUN_COLUMNS = ("started", "ended", "seconds", "error_text")
+
+# Functions that read the clock; those of the second group only do so when called.
+CLOCK = r"(?i)\b(current_date|current_timestamp|localtimestamp|curdate|now)\b"
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\bas\s+\w+"""
+_CLOCK_CALL = re.compile(
+    rf"(?is){_QUOTED}|(?<![\w.])(?P<name>(?:current_date|current_timestamp|localtimestamp)\b(?:\s*\(\s*\))?|(?:curdate|now)\s*\(\s*\))"
+)
+
+
+def as_of_day(text: str, day: date) -> str:
+    """``text`` with ``day`` in place of the current date, and its last moment (UTC) in place of the current time."""
+
+    def fixed(found: re.Match) -> str:
+        name = (found["name"] or "").lower()
+        if not name:
+            return found[0]
+        if "date" in name:
+            return f"DATE'{day}'"
+        kind = "TIMESTAMP_NTZ" if name.startswith("local") else "TIMESTAMP"
+        return f"{kind}'{day} 23:59:59.999999{'' if name.startswith('local') else 'Z'}'"
+
+    return _CLOCK_CALL.sub(fixed, text)
 
 
 def clean_sql(text: str | None) -> str | None:
@@ -60,8 +93,9 @@ class MetricValue:
     key: str
     value: float | None
     error_code: str | None
-    started: datetime
-    ended: datetime
+    started: datetime | None = None
+    ended: datetime | None = None
+    seconds: float | None = None
     error_text: str | None = None
 
 
@@ -81,13 +115,6 @@ def _as_query(spark: SparkSession, key: str, text: str) -> DataFrame:
     )
 
 
-def _run_batch(frames: list[tuple[str, DataFrame]]) -> dict[str, float | None]:
-    union = frames[0][1]
-    for _, df in frames[1:]:
-        union = union.unionAll(df)
-    return {row["sql_key"]: row["value"] for row in union.collect()}
-
-
 def error_text(error: Exception) -> str:
     """The first line of a query's error, which names what it didn't find or couldn't compute."""
     text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
@@ -100,75 +127,80 @@ def is_query_error(spark: SparkSession, error: Exception) -> bool:
     return java is not None and not java.sc().isStopped() and "cancelled" not in str(error).lower()
 
 
-def _run_isolating(frames: list[tuple[str, DataFrame]], out: dict, failed: dict[str, str]) -> None:
-    if not frames:
-        return
+class _Watch:
+    """Stops a query once its tasks have run for ``limit`` seconds; time spent waiting for other queries doesn't count."""
+
+    def __init__(self, context: SparkContext, limit: float):
+        self.context, self.limit, self.group = context, limit, f"ragline-{uuid.uuid4().hex}"
+        self.done, self.waited, self.late = threading.Event(), 0.0, False
+        self.thread = threading.Thread(target=self._look, daemon=True)
+
+    def __enter__(self) -> _Watch:
+        self.context.setJobGroup(self.group, "rule query", interruptOnCancel=True)
+        self.thread.start()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.done.set()
+        self.thread.join()
+
+    def _running(self) -> bool:
+        status = self.context.statusTracker()
+        jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup(self.group)]
+        stages = [status.getStageInfo(stage) for job in jobs if job and job.status == "RUNNING" for stage in job.stageIds]
+        return any(stage and stage.numActiveTasks > 0 for stage in stages)
+
+    def _look(self) -> None:
+        began = seen = time.monotonic()
+        while not self.done.wait(WATCH_SECONDS):
+            now = time.monotonic()
+            self.waited += 0 if self._running() else now - seen
+            seen = now
+            if now - began - self.waited > self.limit:
+                self.late = True
+                # A query can start another job after one is cancelled, so go on until it has ended.
+                self.context.cancelJobGroup(self.group)
+
+
+def _measure(spark: SparkSession, key: str, text: str, time_limit: float | None) -> MetricValue:
+    """Run one text. A text that can't be analysed never ran, so it has no times."""
     try:
-        out.update(_run_batch(frames))
+        query = _as_query(spark, key, text)
     except (PySparkException, Py4JJavaError) as error:
-        if not is_query_error(frames[0][1].sparkSession, error):
+        if not is_query_error(spark, error):
             raise
-        # A failure while running is pinned on one text by splitting the batch.
-        if len(frames) == 1:
-            failed[frames[0][0]] = error_text(error)
-            return
-        mid = len(frames) // 2
-        _run_isolating(frames[:mid], out, failed)
-        _run_isolating(frames[mid:], out, failed)
+        return MetricValue(key, None, QUERY_FAILED, error_text=error_text(error))
+    watch = _Watch(spark.sparkContext, time_limit) if time_limit is not None else None
+    began = datetime.now(timezone.utc)
+    value, code, words = None, None, None
+    try:
+        with watch or nullcontext():
+            rows = query.collect()
+        value, code = (rows[0]["value"], None) if rows else (None, EMPTY_RESULT)
+    except (PySparkException, Py4JJavaError) as error:
+        if watch and watch.late:
+            code, words = TIMEOUT, f"stopped after {time_limit:g} seconds"
+        elif is_query_error(spark, error):
+            code, words = QUERY_FAILED, error_text(error)
+        else:
+            raise
+    ended = datetime.now(timezone.utc)
+    seconds = (ended - began).total_seconds() - (watch.waited if watch else 0)
+    return MetricValue(key, value, code, began, ended, max(seconds, 0.0), words)
 
 
-def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], batch_size: int = BATCH_SIZE) -> list[MetricValue]:
-    """Run every distinct text once; return its value or error code with the batch's times."""
+def run_sql_metrics(spark: SparkSession, texts: Iterable[str | None], time_limit: float | None = None) -> list[MetricValue]:
+    """Run every distinct text once; return its value or error code with its own start, end and running time.
+
+    A text that runs for more than ``time_limit`` seconds is stopped and gets ``TIMEOUT``.
+    """
     distinct: dict[str, str] = {}
     for text in texts:
         cleaned = clean_sql(text)
         if cleaned is not None:
             distinct.setdefault(sql_key(cleaned), cleaned)
-
-    results: list[MetricValue] = []
-    now = datetime.now(timezone.utc)
-
-    def plan(item):
-        key, text = item
-        try:
-            return key, _as_query(spark, key, text)
-        except (PySparkException, Py4JJavaError) as error:
-            if not is_query_error(spark, error):
-                raise
-            return key, error_text(error)
-
-    # Parsing and analysis happen on the driver, one text at a time; a few
-    # threads keep the driver busy while others wait on catalog lookups.
-    with ThreadPoolExecutor(max_workers=PLANNING_THREADS) as pool:
-        planned_all = list(pool.map(plan, sorted(distinct.items())))
-    planned: list[tuple[str, DataFrame]] = []
-    for key, df in planned_all:
-        if isinstance(df, str):
-            results.append(MetricValue(key, None, QUERY_FAILED, now, now, df))
-        else:
-            planned.append((key, df))
-
-    def run(batch):
-        values: dict[str, float | None] = {}
-        failed: dict[str, str] = {}
-        began = datetime.now(timezone.utc)
-        _run_isolating(batch, values, failed)
-        return batch, values, failed, began, datetime.now(timezone.utc)
-
-    batches = [planned[i : i + batch_size] for i in range(0, len(planned), batch_size)]
-    # Independent batches are separate Spark jobs; submitting a few at once
-    # lets one batch's planning overlap another's scans.
-    with ThreadPoolExecutor(max_workers=max(1, min(RUNNING_BATCHES, len(batches)))) as pool:
-        outcomes = list(pool.map(run, batches))
-    for batch, values, failed, began, ended in outcomes:
-        for key, _ in batch:
-            if key in failed:
-                results.append(MetricValue(key, None, QUERY_FAILED, began, ended, failed[key]))
-            elif key not in values:
-                results.append(MetricValue(key, None, EMPTY_RESULT, began, ended))
-            else:
-                results.append(MetricValue(key, values[key], None, began, ended))
-    return results
+    with ThreadPoolExecutor(max_workers=RUNNING_QUERIES) as pool:
+        return list(pool.map(lambda item: _measure(spark, *item, time_limit), sorted(distinct.items())))
 
 
 def missing_tables(spark: SparkSession, text: str | None) -> list[str]:
@@ -184,7 +216,8 @@ def missing_tables(spark: SparkSession, text: str | None) -> list[str]:
 
 
 METRIC_VALUES_SCHEMA = (
-    "sql_text string, value double, metric_error string, started timestamp, ended timestamp, error_text string"
+    "sql_text string, as_of date, value double, metric_error string, started timestamp, ended timestamp,"
+    " seconds double, error_text string"
 )
 
 
@@ -209,31 +242,50 @@ def rule_metric_requests(rules: DataFrame, roles: str = "all") -> DataFrame:
     return num.unionByName(den)
 
 
-def evaluate_metrics(spark: SparkSession, requests: DataFrame) -> DataFrame:
-    """Run the requested SQL and return (rule_id, role, value, error_code, started, ended, error_text).
+def _fails_analysis(spark: SparkSession, text: str) -> str | None:
+    try:
+        _as_query(spark, "", clean_sql(text))
+    except (PySparkException, Py4JJavaError) as error:
+        if not is_query_error(spark, error):
+            raise
+        return error_text(error)
+    return None
+
 
-    Only the distinct SQL texts travel to the driver and one value per text
-    comes back; the per-rule rows are built by a join on the text.
+def evaluate_metrics(spark: SparkSession, requests: DataFrame, time_limit: float | None = None) -> DataFrame:
+    """Run the requested SQL; returns the requests with value, error_code and ``RUN_COLUMNS`` in place of the text.
+
+    ``requests`` have rule_id, role and sql_text, perhaps more keys, and perhaps ``as_of``, the day to measure each as
+    of; without it, the clock is the real one. Only the distinct SQL texts, and the days of
+    those that use the clock, travel to the driver, and one value for each comes back.
     """
-    texts = [r["sql_text"] for r in requests.select("sql_text").distinct().collect()]
-    by_key = {m.key: m for m in run_sql_metrics(spark, texts)}
+    keys = [c for c in requests.columns if c not in ("sql_text", "as_of")]
+    day = F.when(F.col("sql_text").rlike(CLOCK), F.col("as_of")) if "as_of" in requests.columns else F.lit(None).cast("date")
+    requests = requests.withColumn("as_of", day)
+    wanted = [tuple(r) for r in requests.select("sql_text", "as_of").where("sql_text IS NOT NULL").distinct().collect()]
+    # A text that can't be analysed fails on every day, so one look is enough.
+    dated = sorted({text for text, as_of in wanted if as_of is not None})
+    with ThreadPoolExecutor(max_workers=PLANNING_THREADS) as pool:
+        broken = {text: why for text, why in zip(dated, pool.map(lambda t: _fails_analysis(spark, t), dated)) if why}
+    bound = {
+        (text, as_of): text if as_of is None else as_of_day(text, as_of)
+        for text, as_of in wanted if as_of is None or text not in broken
+    }
+    by_key = {m.key: m for m in run_sql_metrics(spark, bound.values(), time_limit)}
     rows = []
-    for text in texts:
-        if text is None:
-            continue
-        m = by_key[sql_key(text)]
-        rows.append((text, m.value, m.error_code, m.started, m.ended, m.error_text))
-    values = spark.createDataFrame(rows, METRIC_VALUES_SCHEMA)
-    return requests.join(values, "sql_text", "left").select(
-        "rule_id",
-        "role",
+    for text, as_of in wanted:
+        if (text, as_of) in bound:
+            m = by_key[sql_key(bound[text, as_of])]
+            rows.append((text, as_of, m.value, m.error_code, m.started, m.ended, m.seconds, m.error_text))
+        else:
+            rows.append((text, as_of, None, QUERY_FAILED, None, None, None, broken[text]))
+    values = requests.sparkSession.createDataFrame(rows, METRIC_VALUES_SCHEMA)
+    same = (F.col("r.sql_text") == F.col("v.sql_text")) & F.col("r.as_of").eqNullSafe(F.col("v.as_of"))
+    return requests.alias("r").join(values.alias("v"), same, "left").select(
+        *[F.col(f"r.{c}") for c in keys],
         "value",
-        F.coalesce("metric_error", F.when(F.col("sql_text").isNull(), F.lit(QUERY_FAILED))).alias(
-            "error_code"
-        ),
-        "started",
-        "ended",
-        "error_text",
+        F.coalesce("metric_error", F.when(F.col("r.sql_text").isNull(), F.lit(QUERY_FAILED))).alias("error_code"),
+        *RUN_COLUMNS,
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ragline.functions import r2, trim_ws
+from ragline.functions import r2, trim_ws, utc_date
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -133,3 +133,33 @@ def stg_orders_late_loads(stg: DataFrame) -> DataFrame:
             F.max(delay_us / F.lit(float(_MICROS_PER_HOUR))).alias("max_delay_hours"),
         )
     )
+
+
+# Columns in which the warehouse copy of an order should equal the staged one.
+COPIED_COLUMNS = ("customer_id", "order_status", "total_amount", "order_date")
+
+
+def order_copy_diff(stg: DataFrame, dw: DataFrame) -> DataFrame:
+    """Orders that differ between staging and warehouse, and the columns in which they do.
+
+    Each side of an order is its last loaded rows; a column differs when its sets of values do, NULL and NaN being
+    values. Both tables go through one grouping by order and load time, where repeated rows melt together, and one by order
+    that keeps each side's last load. So no rows are paired, and an order with very many versions is spread over many tasks first.
+    """
+
+    def side(rows: DataFrame, staged: bool, loaded: str, order_date) -> DataFrame:
+        return rows.select(
+            "order_id", F.lit(staged).alias("staged"), F.col(loaded).cast("timestamp").alias("loaded"),
+            "customer_id", "order_status", "total_amount", order_date.alias("order_date"))
+
+    both = side(stg, True, "loaded_at", utc_date("order_ts")).unionByName(side(dw, False, "load_date", F.col("order_date")))
+    # In a struct, a NULL is kept as a value of the set.
+    versions = both.groupBy("order_id", "staged", "loaded").agg(
+        *[F.sort_array(F.collect_set(F.struct(c))).alias(c) for c in COPIED_COLUMNS])
+    last = lambda staged: F.max_by(F.struct(*COPIED_COLUMNS), F.when(F.col("staged") == staged, F.col("loaded")))
+    pairs = versions.groupBy("order_id").agg(last(True).alias("stg"), last(False).alias("dw"))
+    names = sorted(COPIED_COLUMNS)
+    changed = F.array_compact(F.array(*[F.when(F.col(f"stg.{c}") != F.col(f"dw.{c}"), F.lit(c)) for c in names]))
+    difference = (
+        F.when(F.col("dw").isNull(), "staged_only").when(F.col("stg").isNull(), "warehouse_only").when(F.size(changed) > 0, "changed"))
+    return pairs.select("order_id", difference.alias("difference"), changed.alias("changed_columns")).where("difference IS NOT NULL")

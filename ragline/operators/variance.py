@@ -255,8 +255,9 @@ def variance_over_days(units: DataFrame, history: DataFrame) -> DataFrame:
     hist_cols = ["rule_id", "snapshot_date", "run_seq", "execution_start", "execution_id", "numerator_result"]
     needed = (
         rows.join(ranges, (rows["rule_id"] == ranges["rule_id"]) & rows["_pos"].between(ranges["_lo"], ranges["_hi"]))
-        .select(*[rows[c] for c in hist_cols])
-        .dropDuplicates(["rule_id", "execution_id", "snapshot_date", "run_seq", "execution_start"])
+        # A row that several run days need comes once; different rows may share every key but their place.
+        .select(*[rows[c] for c in hist_cols], rows["_pos"])
+        .dropDuplicates(["rule_id", "_pos"])
     )
     hist = needed.select(
         *hist_cols,

@@ -37,6 +37,25 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ragline/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def isolated_session(spark: SparkSession, own_schemas: bool = False) -> SparkSession:
+    """A session of the same application with the same settings and no temporary views.
+
+    With ``own_schemas`` it also has an empty catalog of its own, whose schemas no other session sees. Applications with a
+    Hive metastore can't have one: there, schemas are the metastore's, and nothing is created in it.
+    """
+    if own_schemas:
+        context = spark.sparkContext
+        if context.getConf().get("spark.sql.catalogImplementation", "in-memory") == "hive":
+            raise ValueError("schemas come from the Hive metastore here; name its tables in rule SQL directly")
+        new = SparkSession(context, type(spark)._get_j_spark_session_class(context._jvm)(context._jsc.sc(), {}))
+    else:
+        new = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            new.conf.set(name, value)
+    return new
+
+
 def ship_by_value(module) -> None:
     """Send a module's functions to Python workers by value.
 

@@ -5,12 +5,14 @@ The layout is one Parquet file or folder per table, named ``<table>.parquet``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragline.schemas import CONTROL_SCHEMAS
+from ragline.session import isolated_session, new_work_folder
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -66,6 +68,11 @@ def read_control(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def quoted(name: str) -> str:
+    """A name as SQL takes it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 class TableFolder:
     """The control and monitored tables kept in one folder."""
 
@@ -94,10 +101,17 @@ class TableFolder:
     def monitored_names(self) -> list[str]:
         return [n for n in self.names if n not in CONTROL_SCHEMAS]
 
-    def register_monitored(self) -> list[str]:
-        """Register every monitored table as a temporary view, so rule SQL can name it."""
-        registered = []
+    def rule_session(self, schemas: Mapping[str, Mapping[str, str]] | None = None) -> SparkSession:
+        """A session in which rule SQL can read exactly this folder's monitored tables, each by its name.
+
+        ``schemas`` adds tables that rules name with a schema: for each schema, the Parquet path of each
+        of its tables. Other sessions don't see any of them, so runs over different folders never mix.
+        """
+        session = isolated_session(self.spark, own_schemas=bool(schemas))
         for name in self.monitored_names():
-            self.read(name).createOrReplaceTempView(name)
-            registered.append(name)
-        return registered
+            TableFolder(session, self.folder).read(name).createOrReplaceTempView(name)
+        for schema, tables in (schemas or {}).items():
+            session.sql(f"CREATE SCHEMA {quoted(schema)} LOCATION '{new_work_folder(self.spark, 'schema')}'")
+            for name, path in tables.items():
+                session.catalog.createTable(f"{quoted(schema)}.{quoted(name)}", path=path, source="parquet")
+        return session

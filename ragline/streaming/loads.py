@@ -19,7 +19,7 @@ from ragline.operators.catalog import is_count_type
 from ragline.operators.checks import OUTCOME_COLUMNS, grade_rules
 from ragline.operators.expressions import as_double, check_aggregate, checked_expression_rules, measure
 from ragline.operators.metrics import QUERY_FAILED, is_query_error
-from ragline.sources.tables import read_stream
+from ragline.sources.tables import path_exists, read_stream
 
 # Partition columns of the kept rows, named so that no rule takes them for columns of its table.
 DAY, BATCH = "_load_day", "_batch_id"
@@ -55,7 +55,7 @@ def keep_by_load_day(
     )
     query.awaitTermination()
     kept = spark.createDataFrame([], schema).withColumns({DAY: F.lit(None).cast("date"), BATCH: F.lit(None).cast("bigint")})
-    return spark.read.schema(kept.schema).parquet(out_path)
+    return spark.read.schema(kept.schema).parquet(out_path) if path_exists(spark, out_path) else kept
 
 
 def measure_days(kept: DataFrame, texts: list[str], days: list) -> list[tuple]:
@@ -101,7 +101,8 @@ def load_day_checks(kept: DataFrame, catalog: DataFrame, table: str) -> DataFram
     metrics = requests.alias("r").join(values.alias("v"), F.col("r.expression").eqNullSafe(F.col("v.expression"))).select(
         "rule_id", "load_date", "role", "value",
         F.when(F.col("error_text").isNotNull(), F.lit(QUERY_FAILED)).alias("error_code"),
-        F.lit(None).cast("timestamp").alias("started"), F.lit(None).cast("timestamp").alias("ended"), "error_text")
+        F.lit(None).cast("timestamp").alias("started"), F.lit(None).cast("timestamp").alias("ended"),
+        F.lit(None).cast("double").alias("seconds"), "error_text")
     due = metrics.filter("role = 'numerator'").select("rule_id", "load_date")
     graded = grade_rules(rules.join(due, "rule_id"), metrics, keys=("rule_id", "load_date"))
     counts = spark.createDataFrame(staged, "load_date date, staged_rows bigint")

@@ -16,64 +16,68 @@ from ragline.sources.tables import TableFolder
 AS_OF = "2024-03-31"
 
 
+@pytest.fixture()
+def sql(spark, sf001):
+    return TableFolder(spark, sf001).rule_session()
+
+
 @pytest.fixture()
 def setup(spark, sf001):
     tf = TableFolder(spark, sf001)
-    tf.register_monitored()
     base = {n: tf.read(n) for n in ("rule_results", "execution_status", "element_health", "table_health")}
     store = RunStore(spark, tempfile.mkdtemp(prefix="ragline-store-"), base=base)
     inputs = runs.RunInputs(tf.catalog(), tf.read("refresh_metadata"), tf.read("table_run_state"))
     return tf, store, inputs
 
 
-def test_second_scheduled_run_finds_nothing(spark, setup):
+def test_second_scheduled_run_finds_nothing(spark, sql, setup):
     _, store, inputs = setup
-    first = runs.scheduled_quality_run(spark, store, inputs, AS_OF).collect()
+    first = runs.scheduled_quality_run(sql, store, inputs, AS_OF).collect()
     assert first
     written = store.stored("rule_results").count()
-    second = runs.scheduled_quality_run(spark, store, inputs, AS_OF).collect()
+    second = runs.scheduled_quality_run(sql, store, inputs, AS_OF).collect()
     assert second == []
     assert store.stored("rule_results").count() == written
     for r in first:
         assert r["rules_attempted"] == r["rules_succeeded"] + r["rules_failed"]
 
 
-def test_run_outputs_keep_the_invariants(spark, setup):
+def test_run_outputs_keep_the_invariants(spark, sql, setup):
     _, store, inputs = setup
-    runs.scheduled_quality_run(spark, store, inputs, AS_OF)
+    runs.scheduled_quality_run(sql, store, inputs, AS_OF)
     own = invariant_report(store.stored("rule_results"), store.stored("element_health"), store.stored("table_health"))
     assert own.collect() == []
 
 
-def test_forced_rerun_makes_only_the_new_run_latest(spark, setup):
+def test_forced_rerun_makes_only_the_new_run_latest(spark, sql, setup):
     _, store, inputs = setup
     tables = cat.tables_frame(spark, [("staging", "stg_orders")])
-    out = runs.forced_table_rerun(spark, store, inputs, tables, AS_OF)
+    out = runs.forced_table_rerun(sql, store, inputs, tables, AS_OF)
     newest = out.agg(F.max("run_seq")).first()[0]
     flags = {(r["run_seq"] == newest, r["is_latest"]) for r in out.collect()}
     assert flags == {(True, "Y"), (False, "N")}
 
 
-def test_nothing_pending_writes_nothing(spark, setup):
+def test_nothing_pending_writes_nothing(spark, sql, setup):
     _, store, inputs = setup
-    out = runs.scheduled_quality_run(spark, store, inputs, "2020-01-01")
+    out = runs.scheduled_quality_run(sql, store, inputs, "2020-01-01")
     assert out.collect() == []
     assert store.stored("rule_results").count() == 0
 
 
-def test_resumed_run_equals_uninterrupted_run(spark, setup, sf001):
+def test_resumed_run_equals_uninterrupted_run(spark, sql, setup, sf001):
     tf, store, inputs = setup
     rules = inputs.rules()
     pending = runs.pending_tables(inputs.refresh, inputs.run_state, AS_OF)
-    planned = runs.plan_run(spark, store, rules, pending, AS_OF)
-    runs.execute_run(spark, store, rules, planned)  # stops before the ledger
+    planned = runs.plan_run(sql, store, rules, pending, AS_OF)
+    runs.execute_run(sql, store, rules, planned)  # stops before the ledger
     assert store.read("rule_results").count() == tf.read("rule_results").count()
-    runs.resume_unfinished(spark, store, inputs, AS_OF)
+    runs.resume_unfinished(sql, store, inputs, AS_OF)
     assert store.unfinished_runs().count() == 0
     resumed = runs.latest_outcomes(store, rules, pending)
 
     other = RunStore(spark, tempfile.mkdtemp(prefix="ragline-store-"), base=store.base)
-    runs.scheduled_quality_run(spark, other, inputs, AS_OF)
+    runs.scheduled_quality_run(sql, other, inputs, AS_OF)
     straight = runs.latest_outcomes(other, rules, pending)
 
     def key(df):
@@ -99,9 +103,9 @@ def test_rewritten_history_is_whole_and_rightly_flagged(spark, sf001):
     assert per_table.filter("runs <> 1").count() == 0 < per_table.count()
 
 
-def test_after_a_run_each_table_has_one_latest_run(spark, setup):
+def test_after_a_run_each_table_has_one_latest_run(spark, sql, setup):
     _, store, inputs = setup
-    runs.scheduled_quality_run(spark, store, inputs, AS_OF)
+    runs.scheduled_quality_run(sql, store, inputs, AS_OF)
     for name, flag in (("execution_status", "is_latest_snapshot_flag"), ("element_health", "is_latest_snapshot")):
         rows = store.read_flagged(name, inputs.rules()).filter(F.col(flag) == "Y")
         if name == "execution_status":
@@ -110,20 +114,20 @@ def test_after_a_run_each_table_has_one_latest_run(spark, setup):
         assert per_table.filter("runs <> 1").count() == 0 < per_table.count()
 
 
-def test_a_run_for_an_old_day_stays_older(spark, setup):
+def test_a_run_for_an_old_day_stays_older(spark, sql, setup):
     _, store, inputs = setup
     tables = cat.tables_frame(spark, [("staging", "stg_orders")])
     newest = store.read("execution_status").agg(F.max("run_seq")).first()[0]
-    planned = runs.plan_run(spark, store, inputs.rules(), tables, "2024-01-02")
+    planned = runs.plan_run(sql, store, inputs.rules(), tables, "2024-01-02")
     assert planned.first()["run_seq"] < newest
 
 
-def test_a_stop_after_the_ledger_repeats_nothing(spark, setup):
+def test_a_stop_after_the_ledger_repeats_nothing(spark, sql, setup):
     _, store, inputs = setup
     pending = runs.pending_tables(inputs.refresh, inputs.run_state, AS_OF)
-    planned = runs.plan_run(spark, store, inputs.rules(), pending, AS_OF)
+    planned = runs.plan_run(sql, store, inputs.rules(), pending, AS_OF)
     store.commit(planned)  # the last write of a run
-    assert runs.scheduled_quality_run(spark, store, inputs, AS_OF).collect() == []
+    assert runs.scheduled_quality_run(sql, store, inputs, AS_OF).collect() == []
 
 
 def test_empty_batch_writes_nothing(spark):
