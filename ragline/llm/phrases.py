@@ -33,6 +33,8 @@ MIN_COUNT, LONGEST, PER_LANGUAGE = 100, 5, 2000
 #: A phrase goes if a longer one holds it in at least this many of 100 places.
 WITHIN_PERCENT = 100
 RUN_WORDS = 4_000_000
+#: In how many shares the phrases of one language are ranked before they meet.
+SHARES = 64
 #: Runs that one partition may hold. Larger ones need smaller input partitions.
 RUNS_A_TASK = 4096
 
@@ -193,8 +195,14 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     held = candidates.where("words > 2").select("lang", inner.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("inside"))
     alone = scored.join(held, ["lang", "phrase"], "left").where(
         F.coalesce(F.col("inside") * 100 < F.col("a") * within_percent, F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return alone.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select(
+
+    def best(rows: DataFrame, *groups: str) -> DataFrame:
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+
+    # A language's phrases are ranked in shares first, so that the last task gets the best of each only.
+    shares = best(alone.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))), "lang", "share")
+    return best(shares, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
