@@ -24,14 +24,17 @@ from ragline.session import cut_lineage
 def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Keep one row of each group: the one with the smallest doc_id, or one without an id if none has any.
 
-    Rows are told apart by a number of their own (``row``), since ids may repeat or be missing. ``groups`` takes
-    the numbered rows and returns each number (``id``) with its ``group``.
+    Rows are told apart by a number of their own, since ids may repeat or be missing. ``groups`` takes
+    the numbered texts (row, text) and returns each number (``id``) with its ``group``.
     """
-    rows = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()))
-    named = groups(rows).join(rows.select(F.col("row").alias("id"), "doc_id"), "id")
+    number = "row"
+    while number in docs.columns:  # an extra column of the documents may have that name
+        number += "_"
+    rows = cut_lineage(docs.withColumn(number, F.monotonically_increasing_id()))
+    named = groups(rows.select(F.col(number).alias("row"), "text")).join(rows.select(F.col(number).alias("id"), "doc_id"), "id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("id").alias("row")))
-    kept = named.groupBy("group").agg(first.alias("first")).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    kept = named.groupBy("group").agg(first.alias("first")).select(F.col("first.row").alias(number))
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +43,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely toxic than the threshold allows."""
+    """Drop documents that are more likely toxic than the threshold allows; null and empty texts are not toxic."""
     model = ToxicityModel.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(model.score(F.col("text")) < TOXIC_FROM)
 
@@ -56,7 +59,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise what is left and pack it into sequences."""
+    """Tokenise what is left and pack it into sequences; a null or empty text is its end id alone."""
     return packed_sequences(docs)
 
 

@@ -6,10 +6,10 @@ lower orders, built from continuation counts over the words of both classes. A r
 expression then differs between the classes only by what was seen of it, and ordinary text gets nearly the
 same likelihood from both.
 
-A text is compared in windows of ``WINDOW`` words: the difference of the two log-likelihoods,
-divided by the window's length in letters. Its score comes from the window that is most
-toxic, so a remark keeps its weight in a long text. Logistic regression on texts that the
-models haven't seen turns it into a probability.
+Each word gets the difference of its two log-likelihoods, and a text that of its ``WORDS`` most toxic words, since a
+few remarks make a long text toxic. The longer a text, the higher its highest ratios come out by
+chance, about with the logarithm of its length. That is taken off, so texts of all lengths compare. Logistic
+regression on texts that the models haven't seen turns the rest into a probability.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,11 @@ from pyspark.sql import functions as F
 from ragline.llm.workers import prepare_workers
 from ragline.session import cut_lineage
 
-#: Letters of context.
-ORDER = 5
+#: Letters of context: enough to tell a word from others that start like it.
+ORDER = 7
 DISCOUNT = 0.75
-WINDOW = 2
+#: How many different words speak for a text, and how much their ratios rise together when a text grows e-fold.
+WORDS, LENGTH_WEIGHT = 3, 1.5
 #: Labelled rows per class that the models are fitted on, about; drawn by a hash of the id.
 TRAIN_ROWS = 4000
 #: Word scores that a Python worker remembers.
@@ -126,33 +128,30 @@ class WordScores(dict):
         return score
 
     def text(self, text: str | None) -> float:
-        """The highest log-likelihood ratio per letter of any window; 0 for a text without words."""
+        """The ratios of the most toxic words, less what a text of this length reaches by chance."""
         words = re.findall(WORD, (text or "").lower())
-        if not words:
-            return 0.0
         if len(self) > REMEMBERED:
             self.clear()
-        ratio = np.concatenate(([0.0], np.cumsum([self[w] for w in words])))
-        letters = np.concatenate(([0], np.cumsum([len(w) + 1 for w in words])))
-        n = min(WINDOW, len(words))
-        return float(((ratio[n:] - ratio[:-n]) / (letters[n:] - letters[:-n])).max())
+        highest = nlargest(WORDS, map(self.__getitem__, set(words)))
+        return sum(highest) - LENGTH_WEIGHT * math.log(len(words) + 10)
 
 
 def calibrate(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     """The likeliest (floor, steepness, middle) of floor + (1 - floor) * logistic(steepness * (ratio - middle)).
 
-    The floor is the share of toxic labels among texts in which nothing toxic shows. With one class only,
-    the score is that class's share everywhere.
+    The floor is the share of toxic labels among texts in which nothing toxic shows. Both classes weigh the same, however
+    rare one is, so the score doesn't depend on how many toxic texts were labelled. With one class only, the score is that class's share everywhere.
     """
     if len(toxic) == 0 or toxic.all() or not toxic.any():
         return (float(toxic.mean()) if len(toxic) else 0.0, 0.0, math.inf)
     best = (math.inf, (0.0, 1.0, 0.0))
+    weight = np.where(toxic, 1 / toxic.sum(), 1 / (~toxic).sum())
     for floor in (0.0, 0.001, 0.003, 0.01, 0.03, 0.1, 0.3):
-        for steepness in (5.0, 10.0, 20.0, 40.0):
+        for steepness in (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 4.0):
             for middle in np.linspace(ratios.min(), ratios.max(), 60):
                 p = np.clip(_probability(ratios, (floor, steepness, float(middle))), 1e-4, 1 - 1e-4)
-                loss = -np.log(np.where(toxic, p, 1 - p)).sum()
-                if loss < best[0] - 1e-9:
+                loss = -(weight * np.log(np.where(toxic, p, 1 - p))).sum()
+                if loss < best[0] - 1e-12:
                     best = (loss, (floor, steepness, float(middle)))
     return best[1]
 
@@ -199,7 +198,7 @@ class ToxicityModel:
         return model
 
     def ratio(self, text: Column) -> Column:
-        """The highest log-likelihood ratio per letter of any window of each text."""
+        """The log-likelihood ratio of each text, corrected for its length."""
         shared, key = self.shared, self.key
 
         @F.pandas_udf("double")

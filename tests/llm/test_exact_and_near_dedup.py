@@ -31,10 +31,11 @@ def test_exact_groups_keep_either_end(spark):
 def test_one_row_stays_though_ids_repeat_or_are_missing(spark):
     texts = {c: " ".join(f"{c}{n}" for n in range(40)) for c in "abcd"}
     rows = [(7, "a"), (7, "a"), (3, "b"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (7, "d")]
-    docs = spark.createDataFrame([(i, texts[c]) for i, c in rows], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, texts[c], f"own {c}") for i, c in rows], "doc_id long, text string, row string")
     for stage in (first_copies, one_of_each_group):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns
+        assert all(r["row"] == f"own {r['text'][0]}" for r in kept.collect())
         assert sorted(((r["text"][0], r["doc_id"]) for r in kept.collect()), key=str) == [("a", 7), ("b", 2), ("c", None), ("d", 7)]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ragline.llm.language_id import LanguageDetector
 from ragline.llm.language_model import score_texts
-from ragline.llm.toxicity import ToxicityModel
+from ragline.llm.toxicity import TOXIC_FROM, ToxicityModel
 
 SYLLABLES = {"xa": ["ka", "to", "mi", "ren", "sol"], "yb": ["übe", "zwi", "gra", "pfle", "och"]}
 
@@ -74,3 +75,28 @@ def test_one_copy_in_training_is_recognised(spark):
     got = {r["id"]: r["score"] for r in score_texts(docs, spark.createDataFrame([(t, None) for t in texts], "text string, doc_id string")).collect()}
     assert len(got) == 41 and got[None] == got["0"]
     assert all(got[str(i)] > got[str(i + 20)] + 30 for i in range(20))
+
+
+def test_toxic_words_are_found_in_every_language_and_length(spark):
+    """Words that share only their start with toxic ones seen before count too. All texts are made up for the test."""
+    rng = random.Random(8)
+    made = lambda syllables, start="": start + "".join(rng.choices(syllables, k=3))
+    languages = [("ka", "lo", "mi", "tu", "re"), ("sch", "ein", "ung", "ber", "ach"), ("eau", "ion", "ent", "que", "oir")]
+    insults = ("zork", "achach", "ionque")
+    docs, labels = [], []
+    for i in range(900):
+        syllables, insult, toxic = languages[i % 3], insults[i % 3], i // 3 % 5 == 0
+        words = [made(syllables) for _ in range(rng.choice((8, 40, 400)))]
+        if toxic:
+            words[3:3] = [made(syllables, insult) for _ in range(4)]
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    docs, labels = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    held_out = F.col("doc_id") % 4 == 1
+    model = ToxicityModel.fit(docs, labels.where(~held_out))
+    found = docs.where(held_out).join(labels, "doc_id").select("doc_id", "toxic", (model.score(F.col("text")) >= TOXIC_FROM).alias("flagged")).collect()
+    for language in range(3):
+        flagged = [r["flagged"] for r in found if r["toxic"] and r["doc_id"] % 3 == language]
+        assert sum(flagged) >= 0.8 * len(flagged) > 0
+    ordinary = [r["flagged"] for r in found if not r["toxic"]]
+    assert sum(ordinary) <= 0.05 * len(ordinary)
