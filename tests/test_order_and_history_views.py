@@ -75,7 +75,7 @@ def test_a_shift_shows_though_the_average_stays(spark):
     texts, numbers = shift.text_summary(staged, ["status"], "loaded_at"), shift.number_summary(staged, ["amount"], "loaded_at")
     got = {(r["data_column"], r["load_date"].day): (r["day_values"], r["shift"]) for r in shift.column_shift(texts, numbers).collect()}
     assert got["status", 7] == (40, None) and got["status", 8] == (40, pytest.approx(0))
-    assert got["status", 9] == (40, pytest.approx(0.25)) and got["status", 10] == (1, 1.0)
+    assert got["status", 9] == (40, pytest.approx(0.25)) and got["status", 10] == (1, pytest.approx(1))
     assert got["amount", 8] == (40, pytest.approx(0, abs=0.01)) and got["amount", 9] == (40, pytest.approx(0.5, abs=0.01))
     assert got["amount", 10] == (0, None)
 
