@@ -16,6 +16,7 @@ ones back to the runs that hold them; no list of words or phrases is held in one
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -26,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ragline.llm.language_model import pack, unpack
 from ragline.llm.workers import prepare_workers
 from ragline.session import cut_lineage
 
@@ -33,6 +35,8 @@ MIN_COUNT, LONGEST, PER_LANGUAGE = 100, 5, 2000
 #: A phrase goes if a longer one holds it in at least this many of 100 places.
 WITHIN_PERCENT = 100
 RUN_WORDS = 4_000_000
+#: Frequent groups, of some 100 bytes each, that every executor can hold.
+SHORT_LIST = 500_000
 #: In how many shares the phrases of one language are ranked before they meet.
 SHARES = 64
 #: Runs that one partition may hold. Larger ones need smaller input partitions.
@@ -42,8 +46,14 @@ RUNS_A_TASK = 4096
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"." * len(_ENDS))
 
-_RUN = "run long, place int, uses long, at binary, places binary"
-_COLUMNS = {"run": pa.int64(), "place": pa.int32(), "uses": pa.int64(), "at": pa.binary(), "places": pa.binary()}
+_RUN = "run long, place int, uses int, at binary, places binary"
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return zlib.compress(pack(numbers.astype(np.uint32)), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return unpack(zlib.decompress(packed), np.uint32)
 
 
 def _run_rows(run: int, uses: np.ndarray, at: np.ndarray | None, places: np.ndarray, groups: dict[str, pa.Array]) -> pa.Table:
@@ -53,13 +63,13 @@ def _run_rows(run: int, uses: np.ndarray, at: np.ndarray | None, places: np.ndar
     """
     n = len(uses)
     numbered = pa.table({
-        "run": np.full(n, run), "place": np.arange(n, dtype=np.int32), "uses": uses.astype(np.int64),
+        "run": np.full(n, run), "place": np.arange(n, dtype=np.int32), "uses": uses.astype(np.int32),
         "at": pa.nulls(n, pa.binary()), "places": pa.nulls(n, pa.binary()), **groups,
     })
     packed = pa.table({
-        "run": [run], "place": pa.nulls(1, pa.int32()), "uses": pa.nulls(1, pa.int64()),
-        "at": pa.array([None if at is None else at.astype(np.uint32).tobytes()], pa.binary()),
-        "places": pa.array([places.astype(np.uint32).tobytes()], pa.binary()),
+        "run": [run], "place": pa.nulls(1, pa.int32()), "uses": pa.nulls(1, pa.int32()),
+        "at": pa.array([None if at is None else _packed(np.diff(at, prepend=at.dtype.type(0)))], pa.binary()),
+        "places": pa.array([_packed(places)], pa.binary()),
         **{name: pa.nulls(1, column.type) for name, column in groups.items()},
     })
     return pa.concat_tables([packed, numbered])
@@ -112,8 +122,8 @@ def _longer_runs(relation: pa.Table, frequent: pa.Table) -> pa.Table:
     if not len(relation) or not len(frequent):
         return none
     packed = relation.to_pylist()[0]
-    places = np.frombuffer(packed["places"], np.uint32)
-    at = np.arange(len(places), dtype=np.uint32) if packed["at"] is None else np.frombuffer(packed["at"], np.uint32)
+    places = _unpacked(packed["places"])
+    at = np.arange(len(places), dtype=np.uint32) if packed["at"] is None else np.cumsum(_unpacked(packed["at"]), dtype=np.uint32)
     numbers = frequent.column("place").to_numpy()
     group_of = np.full(max(int(places.max()), int(numbers.max())) + 1, -1)
     group_of[numbers] = frequent.column("group").to_numpy()
@@ -154,7 +164,10 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
         found.append(names.select("lang", "phrase", F.lit(length).alias("words"), "uses"))
         if length == longest or frequent.isEmpty():
             break
-        back = sent.select("run", "place", *keys).join(frequent.select(*keys, "group"), keys).select(
+        known = frequent.select(*keys, "group")
+        # A short list goes to all runs; with a longer one, both sides are dealt by group.
+        known = F.broadcast(known) if known.limit(SHORT_LIST + 1).count() <= SHORT_LIST else known
+        back = sent.select("run", "place", *keys).join(known, keys).select(
             F.col("run").alias("held_by"), "place", "group")
         relations = runs.where("places IS NOT NULL").select("run", "at", "places")
         runs = cut_lineage(

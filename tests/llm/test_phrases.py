@@ -33,9 +33,10 @@ def plain_collocations(rows, least: int, longest: int, within: int) -> dict:
     return out
 
 
-@pytest.mark.parametrize("run_words, within", [(7, 100), (10**6, 60)])
-def test_phrases_match_a_plain_count(spark, monkeypatch, run_words, within):
+@pytest.mark.parametrize("run_words, short_list, within", [(7, 0, 100), (10**6, 1000, 60)])
+def test_phrases_match_a_plain_count(spark, monkeypatch, run_words, short_list, within):
     monkeypatch.setattr(phrases, "RUN_WORDS", run_words)
+    monkeypatch.setattr(phrases, "SHORT_LIST", short_list)
     texts = ["New York City is big. new york\tcity!", "the new york times, the new", "a a a a a a", "É york É york", "x\x0by z", None, "", " ,;", "new york city is"]
     rows = [(lang, text, 1, "x") for lang in ("en", None, "und", "fr") for text in texts] * 2
     got = phrases.collocations(spark.createDataFrame(rows, DOCS), min_count=3, longest=4, within_percent=within).collect()
