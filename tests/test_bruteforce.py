@@ -63,7 +63,7 @@ def run_sql(spark, text):
 
 def expected_outcomes(spark, folder):
     tf = TableFolder(spark, folder)
-    tf.register_monitored()
+    spark = tf.rule_session()
     catalog = [r.asDict() for r in tf.read("rule_definition").collect()]
     history = [r.asDict() for r in tf.read("rule_results").distinct().collect()]
     rows = []
@@ -167,11 +167,12 @@ def test_scalar_metrics_match_running_each_query_alone(spark, sf0001):
     got = {(r["rule_id"], r["role"]): (r["value"], r["error_code"]) for r in jobs.scalar_sql_metric_job(spark, sf0001).collect()}
     tf = TableFolder(spark, sf0001)
     texts = {}
+    session = TableFolder(spark, sf0001).rule_session()
     for r in tf.read("rule_definition").collect():
         texts.setdefault(trim(r["rule_id"]), []).append(r)
     for (rid, role), value in got.items():
         (row,) = texts[rid]
-        assert value == run_sql(spark, row["numerator_sql"] if role == "numerator" else row["denominator_sql"]), (rid, role)
+        assert value == run_sql(session, row["numerator_sql"] if role == "numerator" else row["denominator_sql"]), (rid, role)
 
 
 def test_scheduled_run_summary_matches_python(spark, sf0001):
