@@ -793,6 +793,16 @@ def load_day_checks(spark: SparkSession, folder: str) -> DataFrame:
     return loads.load_day_checks(kept, tf.read("expression_rule"), "stg_orders")
 
 
+def running_rule_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the staged orders and grade the whole table as of each load day, reading each row once."""
+    from ragline.streaming import running
+
+    tf = _folder(spark, folder)
+    return running.running_rule_grades(
+        spark, tf.path("stg_orders"), tf.read("stg_orders").schema, "loaded_at", tf.read("expression_rule"), "stg_orders",
+        new_work_folder(spark, "running-grades"))
+
+
 def order_copy_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that differ between staging and warehouse, with the columns in which they do."""
     tf = _folder(spark, folder)

@@ -7,6 +7,7 @@ aggregate expressions, are then measured for all days in one read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
@@ -37,25 +38,37 @@ def keep_by_load_day(
     A row goes to its own day however late it comes. A replayed batch replaces the rows it wrote before.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumns({DAY: utc_date(loaded_at), BATCH: F.lit(batch_id).cast("bigint")})
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY, BATCH)
-            .parquet(out_path)
-        )
+    follow(read_stream(spark, rows_path, schema, max_files_per_trigger), checkpoint,
+           lambda batch, batch_id: write_batch(batch.withColumn(DAY, utc_date(loaded_at)), batch_id, out_path, DAY))
+    return read_kept(spark, out_path, schema)
 
-    arriving = read_stream(spark, rows_path, schema, max_files_per_trigger)
+
+def follow(arriving: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand every micro-batch that has arrived since the last call to ``handle``."""
     query = (
-        arriving.writeStream.foreachBatch(write_batch)
+        arriving.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def write_batch(rows: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+    """Store what a micro-batch gave; a replay replaces it."""
+    (
+        rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions, BATCH)
+        .parquet(path)
+    )
+
+
+def read_kept(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows stored with their load day and micro-batch; none if nothing has arrived yet."""
     kept = spark.createDataFrame([], schema).withColumns({DAY: F.lit(None).cast("date"), BATCH: F.lit(None).cast("bigint")})
-    return spark.read.schema(kept.schema).parquet(out_path) if path_exists(spark, out_path) else kept
+    return spark.read.schema(kept.schema).parquet(path) if path_exists(spark, path) else kept
 
 
 def measure_days(kept: DataFrame, texts: list[str], days: list) -> list[tuple]:
@@ -80,24 +93,21 @@ def measure_days(kept: DataFrame, texts: list[str], days: list) -> list[tuple]:
         return [(texts[0], day, *outcome) for day, outcome in zip(days, alone)]
 
 
-def load_day_checks(kept: DataFrame, catalog: DataFrame, table: str) -> DataFrame:
-    """Outcome of every valid active expression rule of ``table`` on every load day of its kept rows."""
-    spark = kept.sparkSession
+def rules_and_requests(catalog: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Valid active expression rules of ``table``, and what to measure for them: (rule_id, role, expression)."""
     rules = checked_expression_rules(catalog).filter((F.col("data_table") == table) & F.col("error_code").isNull())
     rules = rules.drop("error_code")
-    requests = rules.select("rule_id", F.lit("numerator").alias("role"), F.col("numerator_expr").alias("expression")).unionByName(
+    return rules, rules.select("rule_id", F.lit("numerator").alias("role"), F.col("numerator_expr").alias("expression")).unionByName(
         rules.filter(~is_count_type()).select(
             "rule_id", F.lit("denominator").alias("role"), F.col("denominator_expr").alias("expression")))
 
-    staged = kept.groupBy(F.col(DAY).alias("load_date")).agg(F.count(F.lit(1)).alias("staged_rows")).collect()
-    days = [r["load_date"] for r in staged]
-    bare = kept.drop(DAY, BATCH)
-    texts = [r[0] for r in requests.select("expression").distinct().collect()]
-    problems = {t: "no expression" if t is None else check_aggregate(bare, t) for t in texts}
-    rows = measure_days(kept, sorted(t for t, problem in problems.items() if problem is None), days)
-    rows += [(t, day, None, problem) for t, problem in problems.items() if problem is not None for day in days]
-    values = spark.createDataFrame(rows, "expression string, load_date date, value double, error_text string")
 
+def grade_days(rules: DataFrame, requests: DataFrame, measured: list[tuple], counts: DataFrame) -> DataFrame:
+    """Outcome of each rule on each day from (expression, day, value, error text) rows.
+
+    ``counts`` has the load_date and number of rows of each day.
+    """
+    values = rules.sparkSession.createDataFrame(measured, "expression string, load_date date, value double, error_text string")
     metrics = requests.alias("r").join(values.alias("v"), F.col("r.expression").eqNullSafe(F.col("v.expression"))).select(
         "rule_id", "load_date", "role", "value",
         F.when(F.col("error_text").isNotNull(), F.lit(QUERY_FAILED)).alias("error_code"),
@@ -105,5 +115,18 @@ def load_day_checks(kept: DataFrame, catalog: DataFrame, table: str) -> DataFram
         F.lit(None).cast("double").alias("seconds"), "error_text")
     due = metrics.filter("role = 'numerator'").select("rule_id", "load_date")
     graded = grade_rules(rules.join(due, "rule_id"), metrics, keys=("rule_id", "load_date"))
-    counts = spark.createDataFrame(staged, "load_date date, staged_rows bigint")
-    return graded.join(counts, "load_date").select("rule_id", "load_date", "staged_rows", *OUTCOME_COLUMNS[1:])
+    return graded.join(counts, "load_date").select("rule_id", *counts.columns, *OUTCOME_COLUMNS[1:])
+
+
+def load_day_checks(kept: DataFrame, catalog: DataFrame, table: str) -> DataFrame:
+    """Outcome of every valid active expression rule of ``table`` on every load day of its kept rows."""
+    spark = kept.sparkSession
+    rules, requests = rules_and_requests(catalog, table)
+    staged = kept.groupBy(F.col(DAY).alias("load_date")).agg(F.count(F.lit(1)).alias("staged_rows")).collect()
+    days = [r["load_date"] for r in staged]
+    bare = kept.drop(DAY, BATCH)
+    texts = [r[0] for r in requests.select("expression").distinct().collect()]
+    problems = {t: "no expression" if t is None else check_aggregate(bare, t) for t in texts}
+    rows = measure_days(kept, sorted(t for t, problem in problems.items() if problem is None), days)
+    rows += [(t, day, None, problem) for t, problem in problems.items() if problem is not None for day in days]
+    return grade_days(rules, requests, rows, spark.createDataFrame(staged, "load_date date, staged_rows bigint"))
