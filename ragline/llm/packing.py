@@ -2,7 +2,7 @@
 
 Documents become pieces of token ids, each followed by an end id; only pieces
 longer than a sequence are cut. Pieces are then packed in groups of about
-``GROUP_DOCS`` documents drawn by a hash, one task each, whatever their source: best fit gives
+``GROUP_PIECES`` pieces drawn by a hash, one task each, whatever their source or document: best fit gives
 the first layout, and a local search improves it by moving a piece, or exchanging it for
 one or two others, between bins that aren't full. Every step raises the sum of squared fills, which
 empties the least full bins.
@@ -27,7 +27,7 @@ from ragline.session import cut_lineage
 
 CAPACITY = 2048
 END_ID = 0
-GROUP_DOCS = 10_000
+GROUP_PIECES = 10_000
 
 #: How byte-level tokenizers of this family split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -207,7 +207,7 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
     """Add sequence_id and offset to pieces of at most ``capacity`` tokens; other columns stay.
 
-    ``pieces`` needs the columns id, piece and length, and none named group, sequence_id or offset.
+    ``pieces`` needs a length, and no column named group, sequence_id or offset. Rows that differ are dealt evenly to the groups.
     A sequence's pieces lie without gaps from offset 0.
     """
 
@@ -216,7 +216,7 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> Dat
         return rows.assign(sequence_id=bin_of + (rows["group"].to_numpy(np.int64) << 32), offset=offset).drop(columns="group")
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    keyed = pieces.withColumn("group", F.pmod(F.xxhash64("id", "piece"), F.lit(groups)))
+    keyed = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     return keyed.groupBy("group").applyInPandas(of_group, schema)
 
 
@@ -227,11 +227,12 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacit
     sequence_id and offset, and the token ids themselves unless ``with_ids`` is false.
     An empty table gives no rows.
     """
-    groups = max(1, -(-docs.count() // GROUP_DOCS))
     pieces = token_pieces(docs, tokenizer_path, capacity=capacity).withColumn("ids_crc32", F.crc32("ids"))
-    if not with_ids:
-        pieces = cut_lineage(pieces.drop("ids"))
-    return pack_pieces(pieces, groups, capacity).withColumnRenamed("id", "doc_id")
+    # Pieces are numbered, since a doc_id may repeat or be missing. Only numbers and lengths go to the tasks that pack.
+    pieces = pieces.withColumnRenamed("id", "doc_id").withColumn("row", F.monotonically_increasing_id())
+    stored = cut_lineage(pieces if with_ids else pieces.drop("ids"))
+    places = pack_pieces(stored.select("row", "length"), max(1, -(-stored.count() // GROUP_PIECES)), capacity)
+    return stored.join(places.drop("length"), "row").drop("row")
 
 
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
