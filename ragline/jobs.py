@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ragline.functions import grade
 from ragline.operators import catalog as cat
 from ragline.operators import (
-    checks, expressions, health, history, invariants, orders, recon, shift, snapshot, summary, variance,
+    archive, checks, expressions, health, history, invariants, orders, recon, shift, snapshot, summary, variance,
 )
 from ragline.operators.metrics import evaluate_metrics, rule_metric_requests, scalar_sql_metric
 from ragline.operators.outputs import build_result_rows, build_status_rows, failure_reasons
@@ -782,6 +782,14 @@ def history_repair(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.repair_history(outputs, rules, new_work_folder(spark, "repaired"))
 
 
+def history_archive(spark: SparkSession, folder: str, as_of: str = RUN_DAY, keep_days: int = 30) -> DataFrame:
+    """Archive stored outputs older than ``keep_days`` days that nothing needs any more; return what went per day."""
+    tf = _folder(spark, folder)
+    outputs = {name: tf.read(name) for name in snapshot.GRADES_OF}
+    rules = cat.normalize_rules(tf.read("rule_definition"))
+    return archive.archive_history(outputs, rules, _variance_rules(tf), as_of, keep_days, new_work_folder(spark, "archive"))
+
+
 def load_day_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the staged orders and grade each load day by the expression rules on them."""
     from ragline.streaming import loads

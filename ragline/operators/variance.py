@@ -47,11 +47,10 @@ def variance_warmup(variance_rules: DataFrame, results: DataFrame, as_of) -> Dat
     )
 
 
-def variance_baseline(variance_rules: DataFrame, results: DataFrame, as_of) -> DataFrame:
-    """(rule_id, rows_used, baseline): r2 of the mean of each rule's newest N numerators.
+def newest_history(variance_rules: DataFrame, results: DataFrame, as_of) -> DataFrame:
+    """Each rule's newest N history rows, N being its window length, with their ``_rank`` from the newest.
 
-    Rules still in warm-up are left out. Ranking uses one window for all rules;
-    a literal bound on the rank, the longest window, lets Spark keep only the top
+    Ranking uses one window for all rules; a literal bound on the rank, the longest window, lets Spark keep only the top
     rows of each rule in every partition before the shuffle, so even a rule
     holding a third of all history only ships its newest N rows.
     """
@@ -64,10 +63,16 @@ def variance_baseline(variance_rules: DataFrame, results: DataFrame, as_of) -> D
         .withColumn("_rank", F.row_number().over(Window.partitionBy("rule_id").orderBy(*order)))
         .filter(F.col("_rank") <= F.lit(max_window))
     )
-    windows = variance_rules.select("rule_id", "process_days")
+    return ranked.join(variance_rules.select("rule_id", "process_days"), "rule_id").filter(F.col("_rank") <= F.col("process_days"))
+
+
+def variance_baseline(variance_rules: DataFrame, results: DataFrame, as_of) -> DataFrame:
+    """(rule_id, rows_used, baseline): r2 of the mean of each rule's newest N numerators.
+
+    Rules still in warm-up are left out.
+    """
     return (
-        ranked.join(windows, "rule_id")
-        .filter(F.col("_rank") <= F.col("process_days"))
+        newest_history(variance_rules, results, as_of)
         .groupBy("rule_id", "process_days")
         .agg(F.count(F.lit(1)).alias("_rows"), F.avg("numerator_result").alias("_mean"))
         .filter(F.col("_rows") >= F.col("process_days"))
