@@ -35,3 +35,14 @@ def test_failure_while_running_stays_with_its_rule(spark):
     found = {m.key: m for m in run_sql_metrics(spark, [good, bad])}
     assert found[sql_key(good)].value == 2.0
     assert found[sql_key(bad)].error_code == QUERY_FAILED and found[sql_key(bad)].error_text
+
+
+def test_texts_with_one_plan_share_a_run(spark):
+    one, same, other = "select count(*) from range(3)", "SELECT  COUNT(*)\nFROM range(3);", "select count(*) from range(4)"
+    found = {m.key: m for m in run_sql_metrics(spark, [one, same, other])}
+    assert [found[sql_key(t)].value for t in (one, same, other)] == [3.0, 3.0, 4.0]
+    started = [found[sql_key(t)].started for t in (one, same, other)]
+    assert started[0] == started[1] != started[2]
+    # With a time limit, each text has a time of its own.
+    timed = run_sql_metrics(spark, [one, same], time_limit=60)
+    assert [m.value for m in timed] == [3.0, 3.0] and timed[0].started != timed[1].started
