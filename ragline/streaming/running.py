@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ragline.functions import utc_date
-from ragline.operators.expressions import check_aggregate, measure
+from ragline.operators.expressions import check_aggregate, measure_stored
 from ragline.operators.metrics import is_query_error
 from ragline.session import cut_lineage
 from ragline.sources.tables import path_exists, read_stream
@@ -197,7 +197,7 @@ def running_rule_grades(
             measured.append((text, day, *((None, f"{broken[0]} fails on the rows") if broken else value_of[f"max({merged})", day])))
     if whole:
         kept = read_kept(spark, f"{folder}/rows", schema)
-        up_to = lambda day: measure(kept.filter(F.col(DAY) <= F.lit(day)).drop(DAY, BATCH), whole)
+        up_to = lambda day: measure_stored(kept.filter(F.col(DAY) <= F.lit(day)).drop(DAY, BATCH), whole)
         with ThreadPoolExecutor(max_workers=RUNNING_DAYS) as pool:
             measured += [(text, day, *found) for day, values in zip(days, pool.map(up_to, days)) for text, found in values.items()]
     measured += [(t, day, None, problem) for t, problem in problems.items() if problem is not None for day in days]
