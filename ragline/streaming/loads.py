@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from ragline.functions import utc_date
 from ragline.operators.catalog import is_count_type
 from ragline.operators.checks import OUTCOME_COLUMNS, grade_rules
-from ragline.operators.expressions import as_double, check_aggregate, checked_expression_rules, measure
+from ragline.operators.expressions import (
+    as_double, check_aggregate, checked_expression_rules, measure_stored, measured_apart, same_expressions, suspects,
+)
 from ragline.operators.metrics import QUERY_FAILED, is_query_error
 from ragline.sources.tables import path_exists, read_stream
 
@@ -74,9 +76,17 @@ def read_kept(spark: SparkSession, path: str, schema) -> DataFrame:
 def measure_days(kept: DataFrame, texts: list[str], days: list) -> list[tuple]:
     """(expression, day, value, error text) of each aggregate expression on each day.
 
-    All are measured in one read. If one fails, they are halved until it is alone, and
-    that one is measured day by day.
+    All are measured in one read, except those that count distinct values: each of these has a read of its own.
     """
+    same = same_expressions(kept, texts)
+    found = _measure_days(kept, [t for t in same if not measured_apart(t)], days)
+    for text in filter(measured_apart, same):
+        found += _measure_days(kept, [text], days)
+    return [(text, *outcome) for first, *outcome in found for text in same[first]]
+
+
+def _measure_days(kept: DataFrame, texts: list[str], days: list) -> list[tuple]:
+    """As ``measure_days``, in one aggregation where none fails. One that does is measured day by day."""
     if not texts:
         return []
     try:
@@ -85,11 +95,11 @@ def measure_days(kept: DataFrame, texts: list[str], days: list) -> list[tuple]:
     except (PySparkException, Py4JJavaError) as error:
         if not is_query_error(kept.sparkSession, error):
             raise
+        named = suspects(texts, error)
     if len(texts) > 1:
-        half = len(texts) // 2
-        return measure_days(kept, texts[:half], days) + measure_days(kept, texts[half:], days)
+        return _measure_days(kept, [t for t in texts if t not in named], days) + _measure_days(kept, named, days)
     with ThreadPoolExecutor(max_workers=RUNNING_DAYS) as pool:
-        alone = pool.map(lambda day: measure(kept.filter(F.col(DAY) == F.lit(day)), texts)[texts[0]], days)
+        alone = pool.map(lambda day: measure_stored(kept.filter(F.col(DAY) == F.lit(day)), texts)[texts[0]], days)
         return [(texts[0], day, *outcome) for day, outcome in zip(days, alone)]
 
 
