@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from ragline.operators.metrics import QUERY_FAILED, run_sql_metrics, sql_key
+from ragline.sources.tables import TableFolder
 
 
 @pytest.mark.parametrize(
@@ -46,3 +49,19 @@ def test_texts_with_one_plan_share_a_run(spark):
     # With a time limit, each text has a time of its own.
     timed = run_sql_metrics(spark, [one, same], time_limit=60)
     assert [m.value for m in timed] == [3.0, 3.0] and timed[0].started != timed[1].started
+
+
+def test_rule_queries_leave_no_shuffle_files(spark, tmp_path):
+    spark.range(1000).write.parquet(f"{tmp_path}/numbers.parquet")
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = blocks.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().endswith(".data")}
+
+    before = shuffled()
+    (metric,) = run_sql_metrics(TableFolder(spark, str(tmp_path)).rule_session(), ["select count(distinct id % 7) from numbers"])
+    until = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert metric.value == 7.0 and not left
