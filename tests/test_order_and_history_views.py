@@ -87,6 +87,20 @@ def test_bad_rows_are_counted_by_segment(spark):
     assert expressions.breach_breakdown(rows, {}, ["status"]).count() == 0
 
 
+def test_bad_rows_of_all_rules_are_counted_in_one_read(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_read(batches):
+        reads.add(1)
+        yield from batches
+
+    rows = spark.createDataFrame([("a", -1), ("b", 4)], "status string, x int").coalesce(1)
+    found = expressions.breach_breakdown(rows.mapInPandas(count_read, rows.schema), {"x < 0": ["r1"], "x > 3": ["r2", "r3"]}, ["status"])
+    assert sorted((r["rule_id"], r["segment_value"], r["share_pct"]) for r in found.collect()) == [
+        ("r1", "a", 100.0), ("r2", "b", 100.0), ("r3", "b", 100.0)]
+    assert reads.value == 1
+
+
 def test_later_runs_do_not_change_health_as_it_was_seen(spark):
     rules = rules_frame(spark, [{"rule_id": "c", "data_column": "x"}, {"rule_id": "t"}])
 
