@@ -2,13 +2,14 @@
 
 Vectors are scaled to length 1, so a cosine bound is a bound on distance. A
 coarse quantiser puts each in an inverted list; its residual is coded in ``SUBSPACES`` bytes.
-A query probes every list that can hold a vector near enough: those on whose side of the bisecting
-plane it lies, or within the allowed distance of it. In a list, distances to the coded vectors are summed from lookup tables. A
+A vector probes every list that can hold one near enough: those on whose side of the bisecting
+plane it lies, or within the allowed distance of it. There it is compared with what the members' codes stand for. A
 coded vector stays a candidate if it is near enough once its own coding error is allowed for, so
 nothing linked is lost; exact cosines in double precision then decide.
 
-Equal vectors are merged first. Lists are cut into tiles of ``TILE_ROWS`` members and queries,
-so that no task holds a whole list, and each tile hands back at most one row per vector.
+Equal vectors are merged first. The lists, one after the other, are cut into blocks of at most about ``TILE_ROWS`` vectors. A
+tile compares two blocks, or one with itself, and hands back at most one row per vector. A vector is sent once to each block that it probes, however
+many lists lie in it. Where lists prune little, the rows sent are the vectors times the blocks.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from ragline.session import cut_lineage
 LISTS, SUBSPACES, CODES = 64, 8, 64
 #: Vectors that the quantisers are fitted on, about; drawn by a hash of the vector. All vectors are indexed.
 TRAIN_ROWS = 10_000
-TILE_ROWS = 4000
-BLOCK_PAIRS = 1 << 20
+#: Vectors in a block, and numbers in all its vectors: long vectors get smaller blocks.
+TILE_ROWS, TILE_NUMBERS = 32_000, 1 << 21
+#: Pairs that a task compares at a time.
+BLOCK_PAIRS = 1 << 21
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -70,12 +73,9 @@ class Quantiser:
         apart = np.sqrt(((self.centres[own][:, None, :] - self.centres) ** 2).sum(axis=2))
         return away - away[np.arange(len(own)), own][:, None] <= 2 * reach * apart + 1e-9
 
-    def distances(self, queries: np.ndarray, which: int, codes: np.ndarray) -> np.ndarray:
-        """Approximate distances of queries (rows) and coded vectors of one list (columns), from lookup tables."""
-        rest, total = queries - self.centres[which], 0.0
-        for k, (s, words) in enumerate(zip(self.slices, self.words)):
-            total = total + ((rest[:, s][:, None, :] - words) ** 2).sum(axis=2)[:, codes[:, k]]
-        return np.sqrt(total)
+    def decode(self, own: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """What lists and codes stand for."""
+        return self.centres[own] + np.concatenate([w[codes[:, k]] for k, w in enumerate(self.words)], axis=1)
 
 
 def units(vectors: pd.Series, dimensions: int) -> np.ndarray:
@@ -87,6 +87,25 @@ def units(vectors: pd.Series, dimensions: int) -> np.ndarray:
     return out / np.sqrt((out**2).sum(axis=1, keepdims=True))
 
 
+def sent_to_tiles(indexed: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector with its own block and, in turn, every block that it probes; ``low`` and ``high`` name the tile of the two.
+
+    Vectors stand in the order of their lists, and each block is a stretch of ``block_rows`` of that order. Both vectors of a
+    linked pair probe the other's list, so they meet in the tile of their blocks, and nowhere else.
+    """
+    counts = {r["list"]: r["count"] for r in indexed.groupBy("list").count().collect()}  # of at most LISTS lists
+    held = [counts.get(i, 0) for i in range(LISTS)]
+    starts = [sum(held[:i]) for i in range(LISTS)]
+    blocks = [list(range(s // block_rows, (s + n - 1) // block_rows + 1)) if n else [] for s, n in zip(starts, held)]
+    of_list = lambda values, which: F.element_at(F.array(*values), which + 1)
+    place = of_list(map(F.lit, starts), F.col("list")) + F.pmod(F.xxhash64("node"), of_list(map(F.lit, held), F.col("list")))
+    in_blocks = [F.array(*map(F.lit, b)).cast("array<int>") for b in blocks]
+    reached = F.array_distinct(F.flatten(F.transform("probes", lambda i: of_list(in_blocks, i))))
+    return indexed.withColumn("block", F.floor(place / block_rows).cast("int")).withColumn("other", F.explode(reached)).select(
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "v", "copies", "list", "codes", "error"
+    )
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", least_cosine: float = 0.95) -> DataFrame:
     """Link vectors whose cosine is at least ``least_cosine`` and group them.
 
@@ -96,7 +115,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
-    vector = F.col(vector_column).cast("array<double>")
+    # Single precision is kept where vectors are stored in it: half as much to send, and the same numbers.
+    stored = vectors.schema[vector_column].dataType.simpleString()
+    kind = stored if stored == "array<float>" else "array<double>"
+    vector = F.col(vector_column).cast(kind)
     usable = (
         F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists(vector, lambda x: x != 0)
@@ -121,44 +143,41 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
                 probed = shared.value.probes(points, own, reach)
                 yield batch.assign(list=own, codes=[c.tobytes() for c in codes], error=error, probes=[np.flatnonzero(p) for p in probed])
 
-    indexed = cut_lineage(nodes.mapInPandas(index, "v array<double>, node long, copies long, list int, codes binary, error double, probes array<int>"))
-    queries = indexed.select("v", "node", F.explode("probes").alias("list"))
-    # Tiles of each list: ceil(members / TILE_ROWS) times ceil(queries / TILE_ROWS), from at most LISTS counts.
-    parts = lambda table: {r["list"]: -(-r["count"] // TILE_ROWS) for r in table.groupBy("list").count().collect()}
-    members_in, queries_in = parts(indexed), parts(queries)
-    across = lambda counts: F.element_at(F.array(*[F.lit(counts.get(i, 0)) for i in range(LISTS)]), F.col("list") + 1)
-    own_part = lambda counts: F.pmod(F.xxhash64("node"), across(counts)).cast("int")
-    common = ["list", "node", "v"]
-    each = lambda counts: F.explode(F.sequence(F.lit(0), across(counts) - 1))
-    member = ["copies", "codes", "error"]
-    left = indexed.select(*common, *member, own_part(members_in).alias("m"), each(queries_in).alias("q"))
-    right = queries.where(across(members_in) > 0).select(*common, each(members_in).alias("m"), own_part(queries_in).alias("q"))
+    indexed = cut_lineage(nodes.mapInPandas(index, f"v {kind}, node long, copies long, list int, codes binary, error double, probes array<int>"))
+    # Small tables are cut further, into about two tiles for each core.
+    small = int(size["n"] / (4 * spark.sparkContext.defaultParallelism) ** 0.5)
+    sent = sent_to_tiles(indexed, max(1, min(TILE_ROWS, TILE_NUMBERS // dimensions, small)))
 
     def tile(rows: pd.DataFrame) -> pd.DataFrame:
-        members, asked = rows[rows["codes"].notna()], rows[rows["codes"].isna()]
-        ids, places = np.unique(rows["node"], return_inverse=True)
-        root, linked = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        if len(members) and len(asked):
-            of_member, of_query = places[rows["codes"].notna()], places[rows["codes"].isna()]
-            x, q = units(members["v"], dimensions), units(asked["v"], dimensions)
-            long_x, long_q = members["v"].map(len).to_numpy(), asked["v"].map(len).to_numpy()
-            codes = np.frombuffer(b"".join(members["codes"]), np.uint8).reshape(len(members), -1)
-            allowed, copies = reach + members["error"].to_numpy(), members["copies"].to_numpy()
+        rows = rows.sort_values("node", ignore_index=True)
+        block, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
+        root, linked = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+        asked, members = np.flatnonzero(block == rows["low"][0]), np.flatnonzero(block == rows["high"][0])
+        if len(asked) and len(members):
+            x, lengths = units(rows["v"], dimensions), rows["v"].map(len).to_numpy()
+            codes = np.frombuffer(b"".join(rows["codes"][members]), np.uint8).reshape(len(members), -1)
+            stood = shared.value.decode(rows["list"].to_numpy()[members], codes)
+            # |q - s| <= allowed, written as a bound on the product of q and s; products in single precision get some room.
+            allowed = reach + rows["error"].to_numpy()[members]
+            least = ((1 + (stood**2).sum(axis=1) - allowed**2) / 2 - 1e-6 - 3e-7 * dimensions).astype(np.float32)
+            stood = np.ascontiguousarray(stood.T, np.float32)
             step = max(1, BLOCK_PAIRS // len(members))
-            for at in range(0, len(q), step):
-                i, j = np.nonzero(shared.value.distances(q[at : at + step], int(rows["list"].iloc[0]), codes) <= allowed)
-                i += at
-                other = (of_query[i] != of_member[j]) & (long_q[i] == long_x[j])
-                i, j = i[other], j[other]
-                for part in range(0, len(i), 1 << 17):
-                    a, b = i[part : part + (1 << 17)], j[part : part + (1 << 17)]
-                    close = np.einsum("ij,ij->i", q[a], x[b]) >= least_cosine
-                    np.add.at(linked, of_query[a[close]], copies[b[close]])
-                    connect(root, of_query[a[close]], of_member[b[close]])
-        found = (linked > 0) | (root != np.arange(len(ids)))
+            for at in range(0, len(asked), step):
+                near = np.flatnonzero(x[asked[at : at + step]].astype(np.float32) @ stood >= least)
+                for part in range(0, len(near), 1 << 16):
+                    i, j = np.divmod(near[part : part + (1 << 16)], len(members))
+                    a, b = asked[at + i], members[j]
+                    apart = (lengths[a] == lengths[b]) & ((a < b) | (block[a] != block[b]))
+                    a, b = a[apart], b[apart]
+                    close = np.einsum("ij,ij->i", x[a], x[b]) >= least_cosine
+                    a, b = a[close], b[close]
+                    np.add.at(linked, a, copies[b])
+                    np.add.at(linked, b, copies[a])
+                    connect(root, a, b)
+        found, ids = linked > 0, rows["node"].to_numpy()
         return pd.DataFrame({"a": ids[found], "b": ids[root[found]], "linked": linked[found]})
 
-    found = cut_lineage(left.unionByName(right, allowMissingColumns=True).groupBy("list", "m", "q").applyInPandas(tile, "a long, b long, linked long"))
+    found = cut_lineage(sent.groupBy("low", "high").applyInPandas(tile, "a long, b long, linked long"))
     linked = found.groupBy(F.col("a").alias("node")).agg(F.sum("linked").alias("linked"))
     classes = nodes.join(linked, "node", "left").join(components(found.select("a", "b")), "node", "left").select(
         "v", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")

@@ -100,3 +100,15 @@ def test_linked_vectors_match_brute_force(spark, monkeypatch):
     got = {r["id"]: (r["n_links"], r["component_id"]) for r in embedding_dedup.near_duplicate_vectors(frame).collect()}
     assert close.sum() > 100 and got == want
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_are_sent_once_to_each_block_however_many_lists_they_probe(spark, monkeypatch):
+    sent = []
+    in_tiles = embedding_dedup.sent_to_tiles
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 100)
+    monkeypatch.setattr(embedding_dedup, "sent_to_tiles", lambda *given: sent.append(in_tiles(*given)) or sent[0])
+    # Vectors in all directions: no list can be left out.
+    vectors = np.random.default_rng(3).normal(size=(400, 32)).tolist()
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    assert embedding_dedup.near_duplicate_vectors(frame).where("n_links = 0").count() == 400
+    assert sent[0].count() <= 400 * 4 * 1.25
