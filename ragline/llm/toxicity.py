@@ -17,9 +17,10 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from heapq import nlargest
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,7 @@ TRAIN_ROWS = 4000
 REMEMBERED = 500_000
 TOXIC_FROM = 0.7
 
+_SECOND = 1 << 40
 _START, _END = "\x02", "\x03"
 #: Words are runs of letters and digits of a lower-cased text.
 WORD = r"[^\W_]+"
@@ -57,43 +59,29 @@ class LetterModels:
     """
 
     def __init__(self, counts: Iterable[tuple[str, int, int]]):
-        self.uses: dict[str, list[int]] = defaultdict(lambda: [0, 0])
+        # There are millions of grams, so two numbers are kept as one: first + _SECOND * second.
+        self.uses: dict[str, int] = defaultdict(int)
         for word, ordinary, toxic in counts:
             for gram in _grams(word):
-                use = self.uses[gram]
-                use[0] += ordinary
-                use[1] += toxic
-        self.uses = dict(self.uses)
-        self.totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0, 0])  # uses and kinds of what follows, by class
-        for gram, use in self.uses.items():
-            total = self.totals[gram[:-1]]
-            for c in (0, 1):
-                total[c] += use[c]
-                total[2 + c] += use[c] > 0
-        self.totals = dict(self.totals)
-        # Continuations: in how many different contexts, one letter longer, a gram occurs.
-        self.continued: dict[str, int] = defaultdict(int)
-        grams = set(self.uses)
-        while grams:
-            for gram in grams:
-                self.continued[gram[1:]] += 1
-            grams = {g[1:] for g in grams if len(g) > 2}
-        self.continued = dict(self.continued)
-        self.after: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-        for gram, n in self.continued.items():
-            if gram:
-                self.after[gram[:-1]][0] += n
-                self.after[gram[:-1]][1] += 1
-        self.after = dict(self.after)
-        self.floor = 1 / (len({g[-1] for g in self.uses}) + 1)
-
-    def shared(self, gram: str) -> float:
-        """Probability of the last letter after the others, from continuation counts of both classes."""
-        lower = self.shared(gram[1:]) if len(gram) > 1 else self.floor
-        total = self.after.get(gram[:-1])
-        if not total:
-            return lower
-        return (max(self.continued.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * total[1] * lower) / total[0]
+                self.uses[gram] += ordinary + _SECOND * toxic
+        self.shared = self._shared()
+
+    def _shared(self) -> dict[str, float]:
+        """Probability of each lower-order gram's last letter after the others, from continuation counts of both classes."""
+        # Continuations: in how many different contexts, one letter longer, a gram occurs. One table for each length of gram.
+        continued: list[dict[str, float]] = []
+        for _ in range(ORDER):
+            continued.append(Counter(g[1:] for g in (continued[-1] if continued else self.uses)))
+        lower = {"": 1 / (len({g[-1] for g in self.uses}) + 1)}
+        while continued:  # from single letters on, so that only two lengths are needed at a time
+            grams, after = continued.pop(), defaultdict(int)
+            for gram, n in grams.items():
+                after[gram[:-1]] += n + _SECOND
+            for gram, n in grams.items():
+                kinds, total = divmod(after[gram[:-1]], _SECOND)
+                grams[gram] = (max(n - DISCOUNT, 0) + DISCOUNT * kinds * lower[gram[1:]]) / total
+            lower = grams
+        return lower
 
     def ratios(self) -> dict[str, float]:
         """Log of the toxic over the ordinary probability of each gram's last letter.
@@ -102,15 +90,16 @@ class LetterModels:
         for the shared lower order, whatever the letter: that ratio stands under the context alone.
         """
         table = {}
-        for context, total in self.totals.items():
-            rest = [DISCOUNT * total[2 + c] / total[c] if total[c] else 1.0 for c in (0, 1)]
+        for context, grams in groupby(sorted(self.uses), key=lambda gram: gram[:-1]):
+            uses = {gram: divmod(self.uses[gram], _SECOND)[::-1] for gram in grams}
+            total = [sum(use[c] for use in uses.values()) for c in (0, 1)]
+            kinds = [sum(use[c] > 0 for use in uses.values()) for c in (0, 1)]
+            rest = [DISCOUNT * kinds[c] / total[c] if total[c] else 1.0 for c in (0, 1)]
             table[context] = math.log(rest[1] / rest[0])
-        for gram, use in self.uses.items():
-            total, lower = self.totals[gram[:-1]], self.shared(gram[1:])
-            given = [
-                (max(use[c] - DISCOUNT, 0) + DISCOUNT * total[2 + c] * lower) / total[c] if total[c] else lower for c in (0, 1)
-            ]
-            table[gram] = math.log(given[1] / given[0])
+            for gram, use in uses.items():
+                lower = self.shared[gram[1:]]
+                given = [(max(use[c] - DISCOUNT, 0) + DISCOUNT * kinds[c] * lower) / total[c] if total[c] else lower for c in (0, 1)]
+                table[gram] = math.log(given[1] / given[0])
         return table
 
 
@@ -191,8 +180,8 @@ class ToxicityModel:
         sample = cut_lineage(sample.withColumn("checks", F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0))
         words = sample.where("NOT checks").select("toxic", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), 1)).alias("word"))
         counts = words.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
-        ratios = LetterModels(zip(*(counts[c].to_pylist() for c in ("word", "ordinary", "toxic")))).ratios()
-        model = cls(spark, ratios, (0.0, 1.0, 0.0))
+        rows = (tuple(row.values()) for part in counts.to_batches(max_chunksize=10_000) for row in part.to_pylist())
+        model = cls(spark, LetterModels(rows).ratios(), (0.0, 1.0, 0.0))
         checked = sample.where("checks").select("toxic", model.ratio(F.col("text")).alias("ratio")).toPandas()
         model.fitted = calibrate(checked["ratio"].to_numpy(float), checked["toxic"].to_numpy() == 1)
         return model

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ragline.llm.language_id import LanguageDetector
 from ragline.llm.language_model import score_texts
-from ragline.llm.toxicity import TOXIC_FROM, ToxicityModel
+from ragline.llm.toxicity import TOXIC_FROM, LetterModels, ToxicityModel
 
 SYLLABLES = {"xa": ["ka", "to", "mi", "ren", "sol"], "yb": ["übe", "zwi", "gra", "pfle", "och"]}
 
@@ -100,3 +101,15 @@ def test_toxic_words_are_found_in_every_language_and_length(spark):
         assert sum(flagged) >= 0.8 * len(flagged) > 0
     ordinary = [r["flagged"] for r in found if not r["toxic"]]
     assert sum(ordinary) <= 0.05 * len(ordinary)
+
+
+def test_letter_models_take_little_memory_while_they_are_fitted():
+    """Words are made up for the test."""
+    letters = np.random.default_rng(5).integers(97, 123, size=(20_000, 8)).astype(np.uint8)
+    words = [(row.tobytes().decode(), 3, i % 2) for i, row in enumerate(letters)]
+    tracemalloc.start()
+    try:
+        table = LetterModels(words).ratios()
+        assert tracemalloc.get_traced_memory()[1] / len(table) < 400  # bytes a gram
+    finally:
+        tracemalloc.stop()
