@@ -2,7 +2,7 @@
 
 Documents become pieces of token ids, each followed by an end id; only pieces
 longer than a sequence are cut. Pieces are then packed in groups of about
-``GROUP_PIECES`` pieces drawn by a hash, one task each, whatever their source or document: best fit gives
+``GROUP_PIECES`` pieces, whatever their source or document: best fit gives
 the first layout, and a local search improves it by moving a piece, or exchanging it for
 one or two others, between bins that aren't full. Every step raises the sum of squared fills, which
 empties the least full bins.
@@ -17,17 +17,21 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ragline.llm.workers import prepare_workers
+from ragline.llm.workers import BATCH_ROWS, prepare_workers
 from ragline.session import cut_lineage
 
 CAPACITY = 2048
 END_ID = 0
 GROUP_PIECES = 10_000
+#: Bytes of text that one task tokenises and packs: some ``GROUP_PIECES`` pieces of ordinary documents.
+SHARE_BYTES = 16 << 20
 
 #: How byte-level tokenizers of this family split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -73,31 +77,44 @@ def token_pieces(
     text_column: str = "text",
     capacity: int = CAPACITY,
     end_id: int = END_ID,
+    packed: bool = False,
 ) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``capacity``.
 
     Returns (id, piece, start, length, ids): ids is binary, the piece's token
     ids as little-endian unsigned 32-bit numbers. A null text counts as empty and yields the
-    end id alone. Strings of special tokens in a text are ordinary text.
+    end id alone. Strings of special tokens in a text are ordinary text. With ``packed``, each
+    partition's pieces are also packed, which adds sequence_id and offset.
     """
     prepare_workers(docs.sparkSession)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(file.read()))
 
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         encoding = _encoder(path, lambda: ranks.value)
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"], batch["text"]):
+            for at, text in enumerate(batch.column("text").to_pylist()):
                 ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4").tobytes()
                 for k, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                    rows.append((key, k, start, length, ids[4 * start : 4 * (start + length)]))
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+                    rows.append((at, k, start, length, ids[4 * start : 4 * (start + length)]))
+            if rows:
+                at, piece, start, length, ids = zip(*rows)
+                yield pa.table({
+                    "id": batch.column("id").take(pa.array(at)), "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
+                    "length": pa.array(length, pa.int64()), "ids": pa.array(ids, pa.binary()),
+                })
 
-    key = docs.schema[id_column].dataType
-    schema = T.StructType([T.StructField("id", key), T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType())])
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(of_batches, schema)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = of_batches(batches)
+        for table in pack_in_turn(tables, TaskContext.get().partitionId() << 32, capacity) if packed else tables:
+            yield from table.to_batches(max_chunksize=BATCH_ROWS)
+
+    schema = T.StructType([T.StructField("id", docs.schema[id_column].dataType), T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType())])
+    if packed:
+        schema = schema.add("sequence_id", T.LongType()).add("offset", T.LongType())
+    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(pieces, schema)
 
 
 class Bins:
@@ -204,6 +221,30 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.
     return bin_of, offset
 
 
+def pack_in_turn(tables: Iterator[pa.Table], free: int = 0, capacity: int = CAPACITY) -> Iterator[pa.Table]:
+    """Pack one partition's pieces as they come, numbering sequences from ``free``.
+
+    The last group takes up to twice ``GROUP_PIECES``, so that none is small.
+    """
+
+    def of_group(rows: pa.Table) -> pa.Table:
+        nonlocal free
+        bin_of, offset = pack(rows.column("length").to_numpy(), capacity)
+        numbers = free + bin_of
+        free = int(numbers.max()) + 1
+        return rows.append_column("sequence_id", pa.array(numbers)).append_column("offset", pa.array(offset))
+
+    held: list[pa.Table] = []
+    for table in tables:
+        held.append(table)
+        while sum(map(len, held)) >= 2 * GROUP_PIECES:
+            rows = pa.concat_tables(held)
+            yield of_group(rows[:GROUP_PIECES])
+            held = [rows[GROUP_PIECES:]]
+    if held:
+        yield of_group(pa.concat_tables(held))
+
+
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
     """Add sequence_id and offset to pieces of at most ``capacity`` tokens; other columns stay.
 
@@ -227,10 +268,16 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacit
     sequence_id and offset, and the token ids themselves unless ``with_ids`` is false.
     An empty table gives no rows.
     """
-    pieces = token_pieces(docs, tokenizer_path, capacity=capacity).withColumn("ids_crc32", F.crc32("ids"))
+    if with_ids:
+        # Texts are dealt evenly to the tasks, which pack what they tokenise: ids are neither stored nor shuffled on the way.
+        # In a fixed order, a task that has to run again packs as before.
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        dealt = docs.select("doc_id", "text").repartition(max(1, -(-size // SHARE_BYTES))).sortWithinPartitions("doc_id", "text")
+        return token_pieces(dealt, tokenizer_path, capacity=capacity, packed=True).select(
+            F.col("id").alias("doc_id"), "piece", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = token_pieces(docs, tokenizer_path, capacity=capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     # Pieces are numbered, since a doc_id may repeat or be missing. Only numbers and lengths go to the tasks that pack.
-    pieces = pieces.withColumnRenamed("id", "doc_id").withColumn("row", F.monotonically_increasing_id())
-    stored = cut_lineage(pieces if with_ids else pieces.drop("ids"))
+    stored = cut_lineage(pieces.withColumnRenamed("id", "doc_id").withColumn("row", F.monotonically_increasing_id()))
     places = pack_pieces(stored.select("row", "length"), max(1, -(-stored.count() // GROUP_PIECES)), capacity)
     return stored.join(places.drop("length"), "row").drop("row")
 

@@ -6,11 +6,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ragline.llm import warc
+from ragline.llm import packing, warc
 from ragline.llm.bpe import Codec, read_ranks
 from ragline.llm.packing import SPLIT, pack, packed_sequences
 from ragline.llm.url_filter import filter_urls, judge
@@ -53,6 +54,28 @@ def test_packed_pieces_hold_the_tokens(spark):
     assert packed_sequences(docs.limit(0)).count() == 0
 
 
+def test_token_ids_are_packed_where_they_are_made(spark, monkeypatch):
+    """Only texts are shuffled; the largest id has no exact floating-point value."""
+    monkeypatch.setattr(packing, "SHARE_BYTES", 4000)
+    docs = spark.createDataFrame([(2**62 + 1, "a b"), (None, None), (None, "c"), *((i, "word " * i) for i in range(99))], "doc_id long, text string")
+    packed = packed_sequences(docs)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    rows = packed.collect()
+    assert sorted(r["doc_id"] or -1 for r in rows) == [-1, -1, -1, *range(1, 99), 2**62 + 1]
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows) and len({r["sequence_id"] >> 32 for r in rows}) > 1
+
+
+def test_pieces_packed_in_turn_keep_their_order_and_number(monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 10)
+    tables = [pa.table({"k": range(at, at + n), "length": [1000] * n}) for at, n in ((0, 3), (3, 40), (43, 2))]
+    groups = list(packing.pack_in_turn(iter(tables), free=7))
+    assert [len(g) for g in groups] == [10, 10, 10, 15]
+    whole = pa.concat_tables(groups)
+    assert whole.column("k").to_pylist() == list(range(45))
+    assert set(whole.column("sequence_id").to_pylist()) == set(range(7, 7 + 5 + 5 + 5 + 8))
+
+
 def test_longest_rule_wins_and_the_rest_is_judged(spark):
     urls = ["http://A.example.NET/en/1", "http://b.example.net/de/1?x=/en/", "https://x.org/fr/", "http://example.com/de/", "http://notexample.com/de/", "http://net", "no scheme", None, "http://h.com?a#b"]
     urls += [f"http://s{i}.example.com/de/{i}" for i in range(30)] + [f"http://t{i}.org/fr/{i}" for i in range(30)]
