@@ -10,8 +10,10 @@ two rows at adjacent positions belong to one piece. Each length takes three step
 3. store the new relation, and go on with it.
 
 Relations are packed into runs of about ``RUN_WORDS`` words. A run sends each of its groups once, with its number of
-rows, so a phrase that fills a third of the corpus costs one row a run. Spark counts the groups and joins the frequent
-ones back to the runs that hold them; no list of words or phrases is held in one place.
+rows, so a phrase that fills a third of the corpus costs one row a run. Words are counted as rows. Phrases are far more,
+and nearly all are rare, so a run sends them packed: dealt by a hash to shares of the whole, each of which one task counts.
+Counting keeps the frequent groups of each run and gives them the same number everywhere; no list of words or
+phrases is held in one place.
 """
 
 from __future__ import annotations
@@ -35,10 +37,12 @@ MIN_COUNT, LONGEST, PER_LANGUAGE = 100, 5, 2000
 #: A phrase goes if a longer one holds it in at least this many of 100 places.
 WITHIN_PERCENT = 100
 RUN_WORDS = 4_000_000
-#: Frequent groups, of some 100 bytes each, that every executor can hold.
-SHORT_LIST = 500_000
+#: One task counts the phrases of about so many words at a time.
+SHORT_LIST = 1_000_000
 #: In how many shares the phrases of one language are ranked before they meet.
 SHARES = 64
+#: A group's number is this times the run that names it, plus its place there.
+GROUP_STEP = 1 << 31
 #: Runs that one partition may hold. Larger ones need smaller input partitions.
 RUNS_A_TASK = 4096
 
@@ -47,6 +51,13 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"." * len(_ENDS))
 
 _RUN = "run long, place int, uses int, at binary, places binary"
+_PAIR_RUN = "run long, at binary, places binary, share long, first int, uses binary, left binary, right binary"
+_PAIR_RUN_SCHEMA = pa.schema({
+    "run": pa.int64(), "at": pa.binary(), "places": pa.binary(), "share": pa.int64(), "first": pa.int32(),
+    "uses": pa.binary(), "left": pa.binary(), "right": pa.binary(),
+})
+_PAIRS = "run long, place int, left long, right long, uses long, group long"
+
 
 def _packed(numbers: np.ndarray) -> bytes:
     return zlib.compress(pack(numbers.astype(np.uint32)), 1)
@@ -56,23 +67,16 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return unpack(zlib.decompress(packed), np.uint32)
 
 
-def _run_rows(run: int, uses: np.ndarray, at: np.ndarray | None, places: np.ndarray, groups: dict[str, pa.Array]) -> pa.Table:
-    """A run as rows: one for each of its groups, numbered by place, and one with the whole relation.
+def _packed_groups(groups: np.ndarray) -> bytes:
+    return zlib.compress(pack(groups.astype(np.int64)), 1)
+
+
+def _unpacked_groups(packed: bytes) -> np.ndarray:
+    return unpack(zlib.decompress(packed), np.int64)
 
-    ``at`` is None where the relation has a row at every position.
-    """
-    n = len(uses)
-    numbered = pa.table({
-        "run": np.full(n, run), "place": np.arange(n, dtype=np.int32), "uses": uses.astype(np.int32),
-        "at": pa.nulls(n, pa.binary()), "places": pa.nulls(n, pa.binary()), **groups,
-    })
-    packed = pa.table({
-        "run": [run], "place": pa.nulls(1, pa.int32()), "uses": pa.nulls(1, pa.int32()),
-        "at": pa.array([None if at is None else _packed(np.diff(at, prepend=at.dtype.type(0)))], pa.binary()),
-        "places": pa.array([_packed(places)], pa.binary()),
-        **{name: pa.nulls(1, column.type) for name, column in groups.items()},
-    })
-    return pa.concat_tables([packed, numbered])
+
+def _packed_relation(at: np.ndarray, places: np.ndarray) -> dict[str, bytes]:
+    return {"at": _packed(np.diff(at, prepend=at.dtype.type(0))), "places": _packed(places)}
 
 
 def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +96,13 @@ def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.bincount(places, minlength=len(words))
         uses[0] = 0
         langs[0] = words[0] = None
-        groups = {"lang": pa.array(langs, pa.string()), "word": pa.array(words, pa.binary()).cast(pa.string())}
-        yield from _run_rows(task * RUNS_A_TASK + number, uses, None, places, groups).to_batches()
+        # One row for each word, numbered by place, and one with the whole relation, which has a row at every position.
+        n, run = len(words), task * RUNS_A_TASK + number
+        yield pa.record_batch({
+            "run": np.full(n + 1, run), "place": pa.array([*range(n), None], pa.int32()), "uses": pa.array([*uses.tolist(), None], pa.int32()),
+            "at": pa.nulls(n + 1, pa.binary()), "places": pa.array([None] * n + [_packed(places)], pa.binary()),
+            "lang": pa.array([*langs, None], pa.string()), "word": pa.array([*words, None], pa.binary()).cast(pa.string()),
+        })
 
     def start() -> tuple:
         free = count(1)
@@ -116,11 +125,13 @@ def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from finish(number)
 
 
-def _longer_runs(relation: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Keep the rows of a run's frequent groups (place, group), and join those at adjacent positions."""
-    none = _run_rows(0, np.zeros(0), None, np.zeros(0), {"left": pa.array([], pa.int64()), "right": pa.array([], pa.int64())})[:0]
+def _longer_runs(relation: pa.Table, frequent: pa.Table, shares: int) -> pa.Table:
+    """Keep the rows of a run's frequent groups (place, group), and join those at adjacent positions.
+
+    Returns one row with the longer relation, and one for each share with the pairs dealt to it, whose places count from ``first``.
+    """
     if not len(relation) or not len(frequent):
-        return none
+        return _PAIR_RUN_SCHEMA.empty_table()
     packed = relation.to_pylist()[0]
     places = _unpacked(packed["places"])
     at = np.arange(len(places), dtype=np.uint32) if packed["at"] is None else np.cumsum(_unpacked(packed["at"]), dtype=np.uint32)
@@ -131,11 +142,44 @@ def _longer_runs(relation: pa.Table, frequent: pa.Table) -> pa.Table:
     at, places = at[kept], places[kept].astype(np.int64)
     first = np.flatnonzero(at[1:] == at[:-1] + 1)
     if not len(first):
-        return none
+        return _PAIR_RUN_SCHEMA.empty_table()
     size = len(group_of)
     pairs, place, uses = np.unique(places[first] * size + places[first + 1], return_inverse=True, return_counts=True)
-    groups = {"left": pa.array(group_of[pairs // size]), "right": pa.array(group_of[pairs % size])}
-    return _run_rows(packed["run"], uses, at[first], place, groups)
+    left, right = group_of[pairs // size], group_of[pairs % size]
+    share = share_of(left, right, shares)
+    order = np.argsort(share, kind="stable")
+    new_place = np.empty(len(order), np.int64)
+    new_place[order] = np.arange(len(order))
+    starts = np.flatnonzero(np.diff(share[order], prepend=-1))
+    rows = [{"run": packed["run"], **_packed_relation(at[first], new_place[place])}]
+    for begin, own in zip(starts.tolist(), np.split(order, starts[1:])):
+        rows.append({"run": packed["run"], "share": int(share[own[0]]), "first": begin, "uses": _packed(uses[own]),
+                     "left": _packed_groups(left[own]), "right": _packed_groups(right[own])})
+    return pa.Table.from_pylist(rows, _PAIR_RUN_SCHEMA)
+
+
+def share_of(left: np.ndarray, right: np.ndarray, shares: int) -> np.ndarray:
+    """The share that counts each pair, whatever run it is in."""
+    mixed = (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ right.astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return ((mixed >> np.uint64(32)) % np.uint64(shares)).astype(np.int64)
+
+
+def _frequent_pairs(share: pa.Table, min_count: int) -> pa.Table:
+    """Count one share's pairs over all runs; each run's frequent ones, with their uses everywhere and their number."""
+    rows = share.select(["run", "first", "uses", "left", "right"]).to_pylist()
+    uses = [_unpacked(r["uses"]) for r in rows]
+    run = np.repeat([r["run"] for r in rows], [len(u) for u in uses])
+    place = np.concatenate([np.arange(r["first"], r["first"] + len(u)) for r, u in zip(rows, uses)])
+    left, right = (np.concatenate([_unpacked_groups(r[side]) for r in rows]) for side in ("left", "right"))
+    order = np.lexsort((place, run, right, left))
+    left, right, run, place = left[order], right[order], run[order], place[order]
+    starts = np.flatnonzero(np.r_[True, (left[1:] != left[:-1]) | (right[1:] != right[:-1])])
+    total = np.add.reduceat(np.concatenate(uses)[order].astype(np.int64), starts)
+    held_by = np.diff(np.r_[starts, len(order)])
+    kept = np.repeat(total >= min_count, held_by)
+    number = np.repeat(run[starts] * GROUP_STEP + place[starts], held_by)
+    return pa.table({"run": run[kept], "place": place[kept].astype(np.int32), "left": left[kept], "right": right[kept],
+                     "uses": np.repeat(total, held_by)[kept], "group": number[kept]})
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -148,12 +192,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     runs = cut_lineage(texts.mapInArrow(_word_runs, f"{_RUN}, lang string, word string"))
     totals = cut_lineage(runs.where("word IS NOT NULL").groupBy("lang").agg(F.sum("uses").alias("n")))
 
-    # The least (run, place) that holds a group is its number everywhere.
-    number = F.min(F.col("run") * F.lit(1 << 31) + F.col("place")).alias("group")
-    found, keys, names = [], ["lang", "word"], None
+    shares = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // max(1, SHORT_LIST)
+
+    # The least (run, place) that holds a group is its number everywhere. A word has a row for each run that holds it.
+    number = F.col("run") * F.lit(GROUP_STEP) + F.col("place")
+    same = Window.partitionBy("lang", "word")
+    held = cut_lineage(runs.where("uses > 0").select(
+        "run", "place", "lang", "word", F.sum("uses").over(same).alias("uses"), F.min(number).over(same).alias("group")
+    ).where(F.col("uses") >= min_count))
+    found, names = [], None
     for length in range(1, longest + 1):
-        sent = runs.where("uses > 0")
-        frequent = cut_lineage(sent.groupBy(*keys).agg(F.sum("uses").alias("uses"), number).where(F.col("uses") >= min_count))
+        frequent = held.where(F.col("group") == number)
         if names is None:
             names = frequent.select("group", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "uses")
         else:
@@ -162,17 +211,14 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
             names = cut_lineage(frequent.join(of_left, "left").join(of_right, "right").select(
                 "group", "lang", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "uses"))
         found.append(names.select("lang", "phrase", F.lit(length).alias("words"), "uses"))
-        if length == longest or frequent.isEmpty():
+        if length == longest or held.isEmpty():
             break
-        known = frequent.select(*keys, "group")
-        # A short list goes to all runs; with a longer one, both sides are dealt by group.
-        known = F.broadcast(known) if known.limit(SHORT_LIST + 1).count() <= SHORT_LIST else known
-        back = sent.select("run", "place", *keys).join(known, keys).select(
-            F.col("run").alias("held_by"), "place", "group")
+        back = held.select(F.col("run").alias("held_by"), "place", "group")
         relations = runs.where("places IS NOT NULL").select("run", "at", "places")
-        runs = cut_lineage(
-            relations.groupBy("run").cogroup(back.groupBy("held_by")).applyInArrow(_longer_runs, f"{_RUN}, left long, right long"))
-        keys = ["left", "right"]
+        runs = cut_lineage(relations.groupBy("run").cogroup(back.groupBy("held_by")).applyInArrow(
+            lambda relation, frequent: _longer_runs(relation, frequent, shares), _PAIR_RUN))
+        held = cut_lineage(runs.where("share IS NOT NULL").select("share", "run", "first", "uses", "left", "right").groupBy("share").applyInArrow(
+            lambda share: _frequent_pairs(share, min_count), _PAIRS))
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.unionByName(more)
